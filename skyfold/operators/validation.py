@@ -65,14 +65,26 @@ def _airport_code(c: str) -> Column:
     return F.coalesce(F.col(c).rlike("^[A-Za-z0-9]{3}$"), F.lit(False))
 
 
+_TERMS = ("_v_crs_dep", "_v_crs_arr", "_v_dep", "_v_arr")
+
+
+def _with_terms(flights: DataFrame) -> DataFrame:
+    """Add the clock minutes the rules share as columns, so each is computed once
+    per row instead of being inlined into every rule that uses it."""
+    return flights.withColumns({
+        "_v_crs_dep": clock_minutes("crs_dep_time"), "_v_crs_arr": clock_minutes("crs_arr_time"),
+        "_v_dep": clock_minutes("dep_time"), "_v_arr": clock_minutes("arr_time"),
+    })
+
+
 class _Terms:
-    """Derived per-row terms shared by the rule chains."""
+    """Derived per-row terms shared by the rule chains (columns of :func:`_with_terms`)."""
 
     def __init__(self) -> None:
-        self.crs_dep = clock_minutes("crs_dep_time")
-        self.crs_arr = clock_minutes("crs_arr_time")
-        self.dep = clock_minutes("dep_time")
-        self.arr = clock_minutes("arr_time")
+        self.crs_dep = F.col("_v_crs_dep")
+        self.crs_arr = F.col("_v_crs_arr")
+        self.dep = F.col("_v_dep")
+        self.arr = F.col("_v_arr")
         self.tz_offset = span(self.crs_dep, self.crs_arr) - F.col("crs_elapsed")
         self.actual_span = span(self.dep, self.arr)
 
@@ -115,7 +127,8 @@ def _chain(pre: list[tuple[str, Column]], accept: Column | None,
 
 
 def reject_reason(profile: str = "standard") -> Column:
-    """The first failed rule of ``profile`` as a column, null when sound."""
+    """The first failed rule of ``profile``, null when sound; to be evaluated on
+    rows that carry the columns of :func:`_with_terms`."""
     if profile not in PROFILES:
         raise ValueError(f"unknown validation profile {profile!r}; expected one of {PROFILES}")
     t = _Terms()
@@ -163,14 +176,16 @@ def reject_reason(profile: str = "standard") -> Column:
     return _chain(pre, early_accept, _post_accept_rules(t) + _flown_rules(t))
 
 
-def validate_flights(flights: DataFrame, profile: str = "standard") -> DataFrame:
+def validate_flights(flights: DataFrame, profile: str = "standard",
+                     column: str = "reject_reason") -> DataFrame:
     """All rows with a ``reject_reason`` column (null for sound rows)."""
-    return flights.withColumn("reject_reason", reject_reason(profile))
+    return (_with_terms(flights).withColumn(column, reject_reason(profile))
+            .drop(*_TERMS))
 
 
 def sound_flights(flights: DataFrame, profile: str = "standard") -> DataFrame:
     """Only the rows that pass ``profile``; repeats are kept."""
-    return flights.filter(reject_reason(profile).isNull())
+    return _with_terms(flights).filter(reject_reason(profile).isNull()).drop(*_TERMS)
 
 
 def validity_counts(validated: DataFrame) -> DataFrame:

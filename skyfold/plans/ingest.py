@@ -34,13 +34,15 @@ def outcome() -> F.Column:
 
 def write_records(lines: DataFrame, out_dir: str, batch: int | None = None) -> None:
     """Parse and validate ``lines`` and write them under ``records/``, replacing
-    only the partitions of the files written (and of ``batch``, when given, for
-    streams whose files may arrive in pieces)."""
-    parts = ["outcome", "source_file"]
+    only the partitions written: those of the files in ``lines`` or, for a
+    stream micro-batch, those of ``batch`` (a delivered file may then arrive in
+    pieces, and a replayed batch overwrites exactly its own output)."""
     parsed = parse_flight_lines(lines).withColumn("outcome", outcome())
-    if batch is not None:
+    if batch is None:
+        parts = ["outcome", "source_file"]
+    else:
         parsed = parsed.withColumn("batch", F.lit(batch))
-        parts.append("batch")
+        parts = ["outcome", "batch"]
     (parsed.sortWithinPartitions(*parts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(f"{out_dir}/records"))

@@ -64,11 +64,11 @@ def is_score_file(source_file: str | Column) -> Column:
     return F.coalesce(col.startswith("score_"), F.lit(False))
 
 
-def typed_fields(raw: Column, score: Column) -> list[Column]:
-    """Typed flight columns from the ``from_csv`` struct ``raw``."""
+def typed_fields(score: Column) -> list[Column]:
+    """Typed flight columns from the raw text columns ``f0 .. f110``."""
     out = []
     for name, dtype, pos in FLIGHT_FIELDS:
-        text = F.when(score, raw[f"f{pos + 1}"]).otherwise(raw[f"f{pos}"])
+        text = F.when(score, F.col(f"f{pos + 1}")).otherwise(F.col(f"f{pos}"))
         text = F.when(score & (text == "NA"), F.lit(None)).otherwise(text)
         value = text if isinstance(dtype, StringType) else F.trim(text).try_cast(dtype)
         out.append(value.alias(name))
@@ -89,11 +89,14 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     else:
         header = F.col("line").rlike('^"(year|row)"')
     raw = F.from_csv(F.col("line"), _RAW, {"mode": "PERMISSIVE"})
+    # ``inline`` spreads the parsed struct into columns. Taking fields from the
+    # struct one by one would let the optimizer split ``from_csv`` into one
+    # parser per field, parsing every line dozens of times.
     staged = lines.select(
         *[c for c in ("source_file", "line_number", "loaded_at") if c in lines.columns],
         "line", header.alias("_header"), (field_count("line") != expected).alias("_bad_width"),
-        raw.alias("_raw"), score.alias("_score"))
-    converted = staged.select("*", *typed_fields(F.col("_raw"), F.col("_score")))
+        score.alias("_score"), F.inline(F.array(raw)))
+    converted = staged.select("*", *typed_fields(F.col("_score")))
     # Each step refers to the previous one's columns by name, so the long rule
     # chain is generated once rather than once per output column.
     judged = validate_flights(converted, "standard", column="_reason")

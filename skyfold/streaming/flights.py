@@ -51,9 +51,12 @@ def ingest_status(spark: SparkSession, out_dir: str) -> DataFrame:
         "source_file", "line_number", "status", "reject_reason")
 
 
-def accepted_flights(lines: DataFrame) -> DataFrame:
-    """Accepted records of parsed lines, typed like the flights table."""
-    return parse_flight_lines(lines).filter(F.col("status") == "accepted")
+def _landed_batch(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Parse a micro-batch, write it to ``path`` and return its accepted rows read
+    back. Reading back gives a fresh plan: filtering on the status directly would
+    push the predicate into every rule of the validation chain."""
+    parse_flight_lines(lines).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).filter(F.col("status") == "accepted")
 
 
 def start_carrier_month_fares(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -61,12 +64,16 @@ def start_carrier_month_fares(spark: SparkSession, landing_dir: str, out_dir: st
                               once: bool = True) -> StreamingQuery:
     """Keep ``n`` and the fare sum per carrier, year and month; write the table
     ``out_dir/fares`` after every batch."""
-    totals = (accepted_flights(arriving_lines(spark, landing_dir, files_per_batch))
-              .groupBy("carrier", "year", "month")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("total")))
+    parsed = parse_flight_lines(arriving_lines(spark, landing_dir, files_per_batch))
+    accepted = F.col("status") == "accepted"
+    # Conditional aggregates instead of a filter on the status (see _landed_batch);
+    # lines that are not accepted carry null keys and add nothing.
+    totals = (parsed.groupBy("carrier", "year", "month")
+              .agg(F.count_if(accepted).alias("n"),
+                   F.sum(F.when(accepted, F.col("price"))).alias("total")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/fares")
+        batch.filter(F.col("n") > 0).write.mode("overwrite").parquet(f"{out_dir}/fares")
 
     stream = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(stream, checkpoint_dir, once)
@@ -90,7 +97,7 @@ def start_missed_connections(spark: SparkSession, landing_dir: str, out_dir: str
     (and the month after, for overnight pairs), through partition pruning.
     """
     def count_new_pairs(batch: DataFrame, batch_id: int) -> None:
-        flights = accepted_flights(batch)
+        flights = _landed_batch(spark, batch, f"{out_dir}/lines/batch={batch_id}")
         legs_new = conn.connection_legs(sound_flights(flights, "connections"))
         legs_new = legs_new.withColumn("month_key", F.substring("fl_date", 1, 7))
         (legs_new.write.mode("overwrite").partitionBy("month_key")

@@ -41,6 +41,10 @@ FROM ({_PRED_ROWS_SQL}) p
 
 
 def _forest_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The tree learner runs RDD closures that serialise the session; a session
+    # that has run ``df.observe`` holds an unserialisable observation registry,
+    # so training uses a child session on the same SparkContext.
+    spark = spark.newSession()
     feats = delay.classifier_features(prediction_rows(spark, data_dir))
     model = delay.train_forest(feats.filter(F.col("year") < SCORE_YEAR))
     return delay.apply_forest(model, feats.filter(F.col("year") == SCORE_YEAR))
@@ -172,3 +176,25 @@ def delay_model_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
 
 DELAY_MODEL_ROUND_TRIP_SQL = _SCORED_SQL + """
 SELECT flight_key, pred_delay AS pred_before, pred_delay AS pred_after FROM scored"""
+
+
+# --- labelled points ------------------------------------------------------------------------
+
+def labeled_points_regression(spark: SparkSession, points: DataFrame, n_features: int = 8,
+                              iterations: int = 100, step: float = 1e-8,
+                              out_dir: str | None = None) -> DataFrame:
+    """The linear-regression example job on ``label, features`` points: fit weights
+    by full-batch gradient descent (no intercept), save the model, load it back and
+    report the training error of the loaded model beside every weight."""
+    path = run_dir(spark, "labeled_points_regression", out_dir)
+    names = [f"x{i}" for i in range(n_features)]
+    wide = points.select(F.col("label").cast("double").alias("label"),
+                         *[F.col("features")[i].cast("double").alias(n)
+                           for i, n in enumerate(names)])
+    weights = delay.gradient_descent(wide, names, "label", iterations, step)
+    delay.save_weights(delay.weights_table(spark, names, weights), f"{path}/model")
+    loaded = delay.load_weights(spark, f"{path}/model", names)
+    mse = wide.agg(F.avg(F.pow(F.col("label") - delay.dot(names, loaded), 2)).alias("mse"))
+    table = spark.read.parquet(f"{path}/model")
+    return table.crossJoin(F.broadcast(mse)).select(
+        F.regexp_extract("feature", "[0-9]+", 0).cast("int").alias("feature"), "weight", "mse")

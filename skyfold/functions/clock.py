@@ -20,8 +20,9 @@ def _col(c: str | Column) -> Column:
 def clock_minutes(c: str | Column) -> Column:
     """Minutes after midnight of an ``hhmm`` text, null unless 1 to 4 digits."""
     c = _col(c)
-    v = c.cast("int")
-    return F.when(c.rlike("^[0-9]{1,4}$"), (v / 100).cast("int") * 60 + v % 100)
+    v = c.try_cast("int")
+    digits_only = (F.length(c).between(1, 4)) & (F.translate(c, "0123456789", "") == "")
+    return F.when(digits_only, (v / 100).cast("int") * 60 + v % 100)
 
 
 def is_four_digits(c: str | Column) -> Column:

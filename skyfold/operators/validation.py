@@ -69,12 +69,17 @@ _TERMS = ("_v_crs_dep", "_v_crs_arr", "_v_dep", "_v_arr")
 
 
 def _with_terms(flights: DataFrame) -> DataFrame:
-    """Add the clock minutes the rules share as columns, so each is computed once
-    per row instead of being inlined into every rule that uses it."""
-    return flights.withColumns({
-        "_v_crs_dep": clock_minutes("crs_dep_time"), "_v_crs_arr": clock_minutes("crs_arr_time"),
-        "_v_dep": clock_minutes("dep_time"), "_v_arr": clock_minutes("arr_time"),
-    })
+    """Add the clock minutes the rules share as columns, computed once per row.
+
+    They are produced by ``inline`` over a one-element array: a filter on the
+    verdict cannot be pushed below that generator, so the optimizer does not
+    substitute each term's parsing expression into every rule that uses it.
+    """
+    terms = F.struct(clock_minutes("crs_dep_time").alias("_v_crs_dep"),
+                     clock_minutes("crs_arr_time").alias("_v_crs_arr"),
+                     clock_minutes("dep_time").alias("_v_dep"),
+                     clock_minutes("arr_time").alias("_v_arr"))
+    return flights.select("*", F.inline(F.array(terms)))
 
 
 class _Terms:

@@ -46,7 +46,7 @@ def salary_per_home_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALARY_PER_HOME_RUN_SQL = """
-WITH b AS (SELECT player_id, year, arg_max(hr, stint) AS hr FROM batting GROUP BY player_id, year),
+WITH b AS (SELECT player_id, year, arg_max_null(hr, stint) AS hr FROM batting GROUP BY player_id, year),
      s AS (SELECT player_id, year, max(salary) AS salary FROM salaries GROUP BY player_id, year)
 SELECT b.player_id, b.year,
        CASE WHEN b.hr <> 0 THEN CAST(s.salary AS DOUBLE) / b.hr END AS dollars_per_hr

@@ -39,8 +39,7 @@ def span(start_min: str | Column, end_min: str | Column) -> Column:
 def epoch_day(date_text: str | Column) -> Column:
     """Days from 1970-01-01 of a ``yyyy-MM-dd`` text, null if it does not parse."""
     c = _col(date_text)
-    parsed = F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("date")
-    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.unix_date(parsed))
+    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.unix_date(c.try_cast("date")))
 
 
 def on_timeline(day: str | Column, minutes: str | Column) -> Column:

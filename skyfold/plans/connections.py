@@ -27,8 +27,8 @@ def connection_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def connection_pairs(spark: SparkSession, data_dir: str, min_gap: int = 30,
                      max_gap: int = 360) -> DataFrame:
     """Every same-carrier connection with its scheduled and actual gap."""
-    return conn.flight_connections(connection_rows(spark, data_dir), min_gap, max_gap).select(
-        *PAIR_COLUMNS)
+    return conn.flight_connections(connection_rows(spark, data_dir), min_gap, max_gap,
+                                   materialize=True).select(*PAIR_COLUMNS)
 
 
 _LEGS_SQL = f"""
@@ -76,7 +76,8 @@ _RATE_SCHEMA = _schema(("carrier", StringType()), ("year", IntegerType()),
 
 
 def _rates(spark: SparkSession, data_dir: str, overnight: bool) -> DataFrame:
-    pairs = conn.flight_connections(connection_rows(spark, data_dir), overnight=overnight)
+    pairs = conn.flight_connections(connection_rows(spark, data_dir), overnight=overnight,
+                                    materialize=True)
     return conn.missed_connection_rates(pairs)
 
 
@@ -96,7 +97,8 @@ def daily_missed_connections(spark: SparkSession, data_dir: str, only_missed: bo
                              out_dir: str | None = None) -> DataFrame:
     """Same-day connections and misses per carrier, year, connecting airport and day."""
     path = run_dir(spark, "daily_missed_connections", out_dir)
-    daily = conn.daily_missed_connections(connection_rows(spark, data_dir), only_missed)
+    daily = conn.daily_missed_connections(connection_rows(spark, data_dir), only_missed,
+                                          materialize=True)
     schema = _schema(("carrier", StringType()), ("year", IntegerType()),
                      ("airport_id", IntegerType()), ("fl_date", StringType()),
                      ("connections", LongType()), ("missed", LongType()))
@@ -132,7 +134,8 @@ FROM daily GROUP BY carrier, year
 
 def missed_connection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts (days with a miss) summed per carrier and year, truncated percentage."""
-    daily = conn.daily_missed_connections(connection_rows(spark, data_dir), only_missed=True)
+    daily = conn.daily_missed_connections(connection_rows(spark, data_dir), only_missed=True,
+                                          materialize=True)
     return conn.missed_connection_summary(daily)
 
 

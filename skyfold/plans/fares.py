@@ -25,7 +25,7 @@ from skyfold.sources.tables import read_table
 
 
 def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flights")
+    return read_table(spark, data_dir, "flights", spread=True)
 
 
 def sound(spark: SparkSession, data_dir: str, profile: str = "standard") -> DataFrame:

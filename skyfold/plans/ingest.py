@@ -81,6 +81,6 @@ def ingest_flight_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Parse, validate, land and quarantine the delivered flight files; one status
     row per line."""
     path = run_dir(spark, "ingest_flight_files", out_dir)
-    return ingest_lines(spark, read_table(spark, data_dir, "flight_lines"), path)
+    return ingest_lines(spark, read_table(spark, data_dir, "flight_lines", spread=True), path)
 
 

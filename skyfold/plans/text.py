@@ -20,7 +20,7 @@ DEFAULT_LOOKUP = ["the", "The", "and", "of", "data"]
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return read_table(spark, data_dir, "documents", spread=True)
 
 
 _TOKENS_SQL = """

@@ -10,7 +10,7 @@ from skyfold.sources.tables import read_table
 
 
 def _clean(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    return weather.clean_weather(read_table(spark, data_dir, "weather_obs"), measure)
+    return weather.clean_weather(read_table(spark, data_dir, "weather_obs", spread=True), measure)
 
 
 def weather_clean(spark: SparkSession, data_dir: str, measure: str = "dry_bulb_temp") -> DataFrame:

@@ -20,6 +20,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazily scan table ``name`` of ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Lazily scan table ``name`` of ``data_dir``.
+
+    With ``spread``, a table stored in fewer splits than the cluster has cores
+    (one file with one row group, say) is dealt round-robin over the cores, so
+    the per-row work after the scan is not done by one task. Large tables,
+    which split by file and row group, are returned as scanned.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

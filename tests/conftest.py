@@ -63,27 +63,39 @@ def duck(small_dir):
     return duck_for(small_dir)
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+def _plain(v):
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_plain(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(_plain(x) for x in v)
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 4) if isinstance(x, float) and not math.isnan(x) else x
+                      for x in row))
+
+
 def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_plain(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(_plain(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(df, con, sql: str) -> None:
     got, want = rows_of(df), sql_rows(con, sql)
     assert len(got) == len(want), (len(got), len(want), got[:5], want[:5])
-    assert got == want, [(g, w) for g, w in zip(got, want) if g != w][:5]
+    bad = [(g, w) for g, w in zip(got, want) if not same_value(g, w)]
+    assert not bad, bad[:5]

@@ -133,3 +133,9 @@ def squared_error(scored: DataFrame, label: str, prediction: str) -> DataFrame:
     rows = scored.filter(F.col(label).isNotNull())
     return rows.agg(F.count(F.lit(1)).alias("n"),
                     F.avg(F.pow(F.col(label) - F.col(prediction), 2)).alias("mse"))
+
+
+def persist_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted pipeline and load it back; predictions of the copy equal the original's."""
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)

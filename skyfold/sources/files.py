@@ -4,7 +4,7 @@ points. All take explicit schemas and never infer them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,3 +64,33 @@ def labeled_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def read_labeled_points(spark: SparkSession, path: str) -> DataFrame:
     return labeled_points(read_text_lines(spark, path))
+
+
+def read_weather_files(spark: SparkSession, path: str, measure: str = "Dry Bulb Temp",
+                       min_fields: int = 21) -> DataFrame:
+    """``wban, year_month_day, time, value`` (all text) from hourly weather CSV files
+    (plain or gzip) whose header names the columns.
+
+    The station is always the first field; the date, time and measure columns are
+    found by header name in each file, so files may order their columns
+    differently. Lines with fewer than ``min_fields`` fields are skipped. The
+    per-file positions are a table with one row per file, joined on file name.
+    """
+    lines = read_text_lines(spark, path).select(
+        "file", F.split(F.col("line"), ",", -1).alias("fields"))
+    lower = F.transform("fields", lambda x: F.lower(F.trim(x)))
+    headers = (lines.filter(F.array_contains(lower, "yearmonthday"))
+               .select("file",
+                       F.array_position(lower, "yearmonthday").cast("int").alias("p_date"),
+                       F.array_position(lower, "time").cast("int").alias("p_time"),
+                       F.array_position(lower, measure.lower()).cast("int").alias("p_value"))
+               .dropDuplicates(["file"]))
+    rows = lines.filter(~F.array_contains(lower, "yearmonthday") & (F.size("fields") >= min_fields))
+    joined = rows.join(headers, "file")
+
+    def pick(position: str) -> Column:
+        return F.when(F.col(position) > 0, F.element_at("fields", F.col(position)))
+
+    return joined.select(F.element_at("fields", 1).alias("wban"),
+                         pick("p_date").alias("year_month_day"), pick("p_time").alias("time"),
+                         pick("p_value").alias("value"))

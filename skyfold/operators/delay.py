@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -96,17 +98,30 @@ def gradient_descent(points: DataFrame, features: list[str], label: str, iterati
                      step: float = 0.09) -> list[float]:
     """Full-batch gradient descent from zero, step ``step / sqrt(t)``, no intercept.
 
-    Each iteration is one aggregate over all points; only the weight vector
-    returns to the driver.
+    For squared error the mean gradient is ``(X'X w - X'y) / n``, so one aggregate
+    pass collects ``X'X``, ``X'y`` and ``n`` (a k x k table for k features) and every
+    step is then taken on those moments; the number of passes over the points does
+    not grow with the number of steps.
     """
-    w = [0.0] * len(features)
+    k = len(features)
+    x = [F.col(f) for f in features]
+    y = F.col(label)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(x[i] * x[j]).alias(f"xx_{i}_{j}") for i in range(k) for j in range(i, k)]
+    aggs += [F.sum(x[i] * y).alias(f"xy_{i}") for i in range(k)]
+    m = points.agg(*aggs).first()
+    n = m["n"]
+    if not n:
+        return [0.0] * k
+    xx = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            xx[i, j] = xx[j, i] = m[f"xx_{i}_{j}"] or 0.0
+    xy = np.array([m[f"xy_{i}"] or 0.0 for i in range(k)])
+    w = np.zeros(k)
     for t in range(1, iterations + 1):
-        residual = dot(features, w) - F.col(label)
-        grads = points.agg(*[F.avg(residual * F.col(f)).alias(f"g{i}")
-                             for i, f in enumerate(features)]).first()
-        rate = step / math.sqrt(t)
-        w = [wi - rate * grads[f"g{i}"] for i, wi in enumerate(w)]
-    return w
+        w = w - (step / math.sqrt(t)) * ((xx @ w - xy) / n)
+    return [float(v) for v in w]
 
 
 def dot(features: list[str], weights: list[float]) -> Column:

@@ -20,9 +20,15 @@ REQUEST_KEYS = ["year", "month", "day", "origin", "dest"]
 CANDIDATE_COLUMNS = [*REQUEST_KEYS, "carrier_code", "flight1", "flight2", "duration", "penalised"]
 
 
-def two_hop_itineraries(legs: DataFrame, min_gap: int = 30, max_gap: int = 60) -> DataFrame:
+def two_hop_itineraries(legs: DataFrame, min_gap: int = 30, max_gap: int = 60,
+                        requests: DataFrame | None = None) -> DataFrame:
     """``fl_date, origin, dest, carrier_code, flight1, flight2, duration`` of every
-    candidate; duration is both scheduled elapsed times plus both predicted delays."""
+    candidate; duration is both scheduled elapsed times plus both predicted delays.
+
+    With ``requests`` (``fl_date, origin, dest``), first legs are kept only if they
+    leave a requested origin on a requested date and second legs only if they reach
+    a requested destination, before the band join pairs them.
+    """
     day = epoch_day("fl_date")
     base = legs.filter(F.col("carrier_code").isNotNull()).select(
         "carrier_code", "fl_date", "origin", "dest", "fl_num", "crs_elapsed", "pred_delay",
@@ -36,6 +42,11 @@ def two_hop_itineraries(legs: DataFrame, min_gap: int = 30, max_gap: int = 60) -
                          F.col("dest").alias("g_dest"), F.col("fl_num").alias("flight2"),
                          F.col("crs_elapsed").alias("g_elapsed"),
                          F.col("pred_delay").alias("g_pred"), F.col("dep_at").alias("g_dep"))
+    if requests is not None:
+        first = first.join(requests.select("fl_date", F.col("origin").alias("f_origin")).distinct(),
+                           ["fl_date", "f_origin"], "left_semi")
+        second = second.join(requests.select("fl_date", F.col("dest").alias("g_dest")).distinct(),
+                             ["fl_date", "g_dest"], "left_semi")
     pairs = band_join(first, second, ["carrier_code", "fl_date", "hub"], "f_arr", "g_dep",
                       min_gap, max_gap)
     duration = F.col("f_elapsed") + F.col("g_elapsed") + F.col("f_pred") + F.col("g_pred")

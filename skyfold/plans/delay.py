@@ -196,5 +196,7 @@ def labeled_points_regression(spark: SparkSession, points: DataFrame, n_features
     loaded = delay.load_weights(spark, f"{path}/model", names)
     mse = wide.agg(F.avg(F.pow(F.col("label") - delay.dot(names, loaded), 2)).alias("mse"))
     table = spark.read.parquet(f"{path}/model")
-    return table.crossJoin(F.broadcast(mse)).select(
-        F.regexp_extract("feature", "[0-9]+", 0).cast("int").alias("feature"), "weight", "mse")
+    error = mse.first()["mse"]
+    return table.select(
+        F.regexp_extract("feature", "[0-9]+", 0).cast("int").alias("feature"), "weight",
+        F.lit(error).cast("double").alias("mse"))

@@ -13,8 +13,11 @@ from skyfold.sources.sinks import write_lines
 from skyfold.sources.tables import read_table
 
 
-def itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routing.two_hop_itineraries(delay_plans.predicted_legs(spark, data_dir))
+def itineraries(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """Itineraries of the 2015 legs, optionally only those that can answer ``requests``."""
+    wanted = None if requests is None else routing.distinct_requests(requests)
+    return routing.two_hop_itineraries(delay_plans.predicted_legs(spark, data_dir),
+                                       requests=wanted)
 
 
 def two_hop_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +29,7 @@ def route_request_candidates(spark: SparkSession, data_dir: str, penalty: float
     """Every itinerary answering a request, with the known-miss penalty applied."""
     requests = read_table(spark, data_dir, "route_requests")
     missed = read_table(spark, data_dir, "known_misses")
-    candidates = routing.match_requests(requests, itineraries(spark, data_dir))
+    candidates = routing.match_requests(requests, itineraries(spark, data_dir, requests))
     return routing.penalize_missed(candidates, missed, penalty)
 
 

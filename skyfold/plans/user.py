@@ -44,7 +44,8 @@ def user_cogroup_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "route_requests")
     misses = read_table(spark, data_dir, "known_misses").select(
         *routing.REQUEST_KEYS, "flight1", "flight2")
-    candidates = routing.match_requests(requests, routing_plans.itineraries(spark, data_dir))
+    candidates = routing.match_requests(requests,
+                                        routing_plans.itineraries(spark, data_dir, requests))
     return user.cogroup_apply(candidates, misses, routing.REQUEST_KEYS, penalise_request,
                               CANDIDATE_SCHEMA)
 

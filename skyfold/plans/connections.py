@@ -158,6 +158,21 @@ FROM h
 """
 
 
+def airport_missed_connection_rates(spark: SparkSession, data_dir: str,
+                                    min_connections: int = 1) -> DataFrame:
+    """Connections, misses and missed share per carrier, year and connecting airport,
+    to find the airports where a carrier's connections fail most often."""
+    pairs = conn.flight_connections(connection_rows(spark, data_dir), materialize=True)
+    return conn.airport_missed_connection_rates(pairs, min_connections)
+
+
+AIRPORT_MISSED_CONNECTION_RATES_SQL = _PAIRS_SQL + """
+SELECT carrier, year, airport, CAST(count(*) AS BIGINT) AS connections,
+       CAST(count_if(missed) AS BIGINT) AS missed, 100.0 * count_if(missed) / count(*) AS missed_pct
+FROM pairs GROUP BY carrier, year, airport
+"""
+
+
 # --- per-row derivations -------------------------------------------------------------------------
 
 def complete_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:

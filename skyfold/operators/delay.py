@@ -49,7 +49,12 @@ def routing_features(rows: DataFrame) -> DataFrame:
 
 
 def train_forest(train: DataFrame, trees: int = 200, depth: int = 3, seed: int = 5043) -> PipelineModel:
-    """Fit a Gini random forest on rows with a non-null boolean ``label``."""
+    """Fit a Gini random forest on rows with a non-null boolean ``label``.
+
+    Spark's tree learner serialises the session in its RDD closures, which fails
+    once that session has run a ``df.observe`` with an ``Observation``; build
+    ``train`` in a child session (``spark.newSession()``) in that case.
+    """
     assembler = VectorAssembler(inputCols=CLASSIFIER_FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="label_num", featuresCol="features",
                                     numTrees=trees, maxDepth=depth, impurity="gini",

@@ -114,7 +114,8 @@ def test_scans_prune_columns_and_push_filters(spark, tiny_dir):
 
 def test_pipeline_model_round_trip(spark, tmp_path, tiny_dir):
     from skyfold.plans.delay import prediction_rows
-    feats = delay.classifier_features(prediction_rows(spark, tiny_dir))
+    child = spark.newSession()  # other tests in this session ran observations
+    feats = delay.classifier_features(prediction_rows(child, tiny_dir))
     model = delay.train_forest(feats, trees=5, depth=2)
     copy = delay.persist_model(model, str(tmp_path / "m"))
     a = delay.apply_forest(model, feats).select("delayed").collect()

@@ -58,11 +58,15 @@ def reduce_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], p
     return df.groupBy(*keys).applyInPandas(each, schema)
 
 
-def _stream_whole_keys(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+def _stream_whole_keys(batches: Iterable[pd.DataFrame], keys: list[str],
+                       combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None
+                       ) -> Iterator[pd.DataFrame]:
     """Regroup key-sorted batches so that no key is split between two chunks.
 
     Rows of the last key of a batch are held back and prepended to the next
-    batch; memory stays bounded by one batch plus one key.
+    batch. With ``combine`` they are combined each time they are carried, so a
+    key spread over many batches is held as its combined form (one row per key
+    for sums) rather than as all of its rows.
     """
     carry = None
     for batch in batches:
@@ -76,10 +80,12 @@ def _stream_whole_keys(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iter
             same &= (batch[k].isna() if pd.isna(v) else batch[k] == v)
         done = len(batch) - int(same.sum())
         if done == 0:
-            carry = batch
+            carry = combine(batch) if combine is not None else batch
             continue
         yield batch.iloc[:done]
         carry = batch.iloc[done:].reset_index(drop=True)
+        if combine is not None:
+            carry = combine(carry)
     if carry is not None and len(carry):
         yield carry
 
@@ -94,13 +100,15 @@ def combine_reduce(df: DataFrame, keys: list[str],
     ``combine(batch)`` must keep the input shape and be associative and
     commutative; it shrinks each Arrow batch before the shuffle. Rows are then
     hash-partitioned on ``keys`` and sorted, and ``reduce(chunk)`` receives chunks
-    holding whole keys (all rows of each key it sees).
+    holding whole keys (all rows of each key it sees). Rows of a key that spans
+    several batches are combined again while they wait, so a hot key costs the
+    memory of its combined form, not of its rows.
     """
     combined = df.mapInPandas(lambda it: (combine(b) for b in it),
                               combined_schema or df.schema)
     clustered = combined.repartition(*keys).sortWithinPartitions(*keys)
     return clustered.mapInPandas(
-        lambda it: (reduce(chunk) for chunk in _stream_whole_keys(it, keys)), schema)
+        lambda it: (reduce(chunk) for chunk in _stream_whole_keys(it, keys, combine)), schema)
 
 
 def cogroup_apply(left: DataFrame, right: DataFrame, keys: list[str],

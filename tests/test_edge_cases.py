@@ -311,3 +311,17 @@ def test_flight_lines_widths_quotes_and_score_files(spark):
     assert got[("ontime_a.csv", 4)][0] == "bad_width"
     assert got[("ontime_a.csv", 5)][0] == "rejected"
     assert got[("score_b.csv", 2)] == ("accepted", "Aa, XX", 100.5)
+
+
+def test_hot_key_spanning_many_batches_is_combined_while_carried(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    try:
+        rows = [("hot", 1)] * 3000 + [(f"k{i}", 1) for i in range(50)]
+        df = spark.createDataFrame(rows, "word string, n long").repartition(4)
+        def add(p: pd.DataFrame) -> pd.DataFrame:
+            return p.groupby("word", sort=False)["n"].sum().reset_index()
+
+        got = dict(user.combine_reduce(df, ["word"], add, add, "word string, n long").collect())
+        assert got["hot"] == 3000 and len(got) == 51
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -29,7 +29,10 @@ def shared_dir(spark: SparkSession) -> str:
                 f"set {_CHECKPOINT_KEY} to a folder shared by all executors"
             )
         path = tempfile.mkdtemp(prefix="skyfold-")
-        spark.conf.set(_CHECKPOINT_KEY, path)
+        try:
+            spark.conf.set(_CHECKPOINT_KEY, path)
+        except Exception:  # some versions refuse core settings at run time
+            pass
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path

@@ -7,7 +7,6 @@ is processed whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from skyfold.operators import text

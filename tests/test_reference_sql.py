@@ -43,3 +43,27 @@ def test_larger_scale_matches_reference_sql(spark, small_dir, duck, name):
     mod = importlib.import_module("skyfold.plans.connections" if "connection" in name
                                   else "skyfold.plans.routing")
     assert_same_rows(getattr(mod, name)(spark, small_dir), duck, getattr(mod, name.upper() + "_SQL"))
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    from tests.conftest import data_root
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    return duck_for(odd_dir)
+
+
+@pytest.mark.parametrize("module,name", _cases())
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_duck, module, name):
+    """The same comparison on tables with nulls, repeated rows and repeated keys."""
+    mod = importlib.import_module(f"skyfold.plans.{module}")
+    assert_same_rows(getattr(mod, name)(spark, odd_dir), odd_duck,
+                     getattr(mod, name.upper() + "_SQL"))

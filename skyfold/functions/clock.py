@@ -17,17 +17,26 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _digits_only(c: Column) -> Column:
+    return (F.length(c).between(1, 4)) & (F.translate(c, "0123456789", "") == "")
+
+
+def clock_number(c: str | Column) -> Column:
+    """An ``hhmm`` text as a whole number, null unless 1 to 4 digits."""
+    c = _col(c)
+    return F.when(_digits_only(c), c.try_cast("int"))
+
+
 def clock_minutes(c: str | Column) -> Column:
     """Minutes after midnight of an ``hhmm`` text, null unless 1 to 4 digits."""
     c = _col(c)
     v = c.try_cast("int")
-    digits_only = (F.length(c).between(1, 4)) & (F.translate(c, "0123456789", "") == "")
-    return F.when(digits_only, (v / 100).cast("int") * 60 + v % 100)
+    return F.when(_digits_only(c), (v / 100).cast("int") * 60 + v % 100)
 
 
 def is_four_digits(c: str | Column) -> Column:
     """True when the text is exactly four ASCII digits (null stays false)."""
-    return F.coalesce(_col(c).rlike("^[0-9]{4}$"), F.lit(False))
+    return F.coalesce(_col(c).rlike("^[0-9]{4}\\z"), F.lit(False))
 
 
 def span(start_min: str | Column, end_min: str | Column) -> Column:
@@ -39,7 +48,7 @@ def span(start_min: str | Column, end_min: str | Column) -> Column:
 def epoch_day(date_text: str | Column) -> Column:
     """Days from 1970-01-01 of a ``yyyy-MM-dd`` text, null if it does not parse."""
     c = _col(date_text)
-    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.unix_date(c.try_cast("date")))
+    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), F.unix_date(c.try_cast("date")))
 
 
 def on_timeline(day: str | Column, minutes: str | Column) -> Column:

@@ -33,10 +33,12 @@ def flag_text(c: str | Column) -> Column:
 def format_report(df: DataFrame, formats: dict[str, Column] | None = None, sep: str = "\t",
                   named: bool = False) -> DataFrame:
     """One ``line`` per row: columns joined by ``sep`` (or ``name=value`` pairs),
-    each rendered by its entry in ``formats`` or as plain text."""
+    each rendered by its entry in ``formats`` or as plain text. A null is empty text,
+    so that the columns after it keep their places."""
     formats = formats or {}
     parts = []
     for c in df.columns:
         value = formats.get(c, F.col(c).cast("string"))
+        value = F.coalesce(value, F.lit(""))
         parts.append(F.concat(F.lit(f"{c}="), value) if named else value)
     return df.select(F.concat_ws(sep, *parts).alias("line"))

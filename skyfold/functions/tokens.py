@@ -39,4 +39,10 @@ def initial_class(word: str | Column) -> Column:
 def line_count(text: str | Column) -> Column:
     """Number of lines: LF characters plus one (empty lines included); 0 for a null text."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.size(F.split(col, "\n", -1)), F.lit(0))
+    return F.when(col.isNotNull(), F.size(F.split(col, "\n", -1))).otherwise(0)
+
+
+def token_count(text: str | Column, tokenizer: str = "whitespace") -> Column:
+    """Number of tokens; 0 for a null text, whatever the session says about null sizes."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(col.isNotNull(), F.size(tokens(col, tokenizer))).otherwise(0)

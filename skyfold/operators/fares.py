@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyfold.operators.ranks import group_medians
+from skyfold.operators.ranks import medians_of_counts, value_counts
 
 MONTHS = 12
 
@@ -38,10 +38,19 @@ def carrier_mean_price(sound: DataFrame, active_year: int | None = None,
             .orderBy("mean_price", "carrier"))
 
 
+def active_price_counts(sound: DataFrame, keys: list[str], active_year: int | None = 2015) -> DataFrame:
+    """``keys, price, c``: rows per distinct fare of the active carriers; ``keys`` start
+    with the carrier. One scan answers both who is active and what was paid."""
+    active = F.lit(1) if active_year is None else F.count_if(F.col("year") == active_year)
+    counts = (sound.filter(F.col("carrier").isNotNull() & F.col("price").isNotNull())
+              .groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("c"), active.alias("active")))
+    flown = F.sum("active").over(Window.partitionBy("carrier"))
+    return counts.withColumn("active", flown).filter("active > 0").drop("active")
+
+
 def carrier_price_medians(sound: DataFrame, active_year: int | None = 2015) -> DataFrame:
-    """``carrier, n, median, fast_median`` for the active carriers."""
-    rows = active_carrier_flights(sound, active_year)
-    return group_medians(rows, ["carrier"], "price")
+    """``carrier, n, median, fast_median, mean`` for the active carriers."""
+    return medians_of_counts(active_price_counts(sound, ["carrier"], active_year), ["carrier"], "price")
 
 
 def carrier_median_price(sound: DataFrame, active_year: int | None = 2015) -> DataFrame:
@@ -73,39 +82,46 @@ def carrier_fast_median(sound: DataFrame, active_year: int | None = 2015,
 def carrier_month_stats(sound: DataFrame) -> DataFrame:
     """``carrier, year, month, mean_price, median_price, n`` per calendar month."""
     keys = ["carrier", "year", "month"]
-    means = sound.groupBy(*keys).agg(F.avg("price").alias("mean_price"))
-    medians = group_medians(sound, keys, "price")
-    return (means.join(medians, keys)
-            .select(*keys, "mean_price", F.col("median").alias("median_price"), "n"))
+    return (medians_of_counts(value_counts(sound, keys, "price"), keys, "price")
+            .select(*keys, F.col("mean").alias("mean_price"), F.col("median").alias("median_price"), "n"))
 
 
-def _twelve_months(per_month: DataFrame, carriers: DataFrame, stat: str) -> DataFrame:
+def _twelve_months(sound: DataFrame, active_year: int | None, stat: str, name: str) -> DataFrame:
     """Exactly twelve rows per carrier, 0.0 for a month without rows, plus the carrier total."""
-    grid = carriers.select("carrier", F.explode(F.sequence(F.lit(1), F.lit(MONTHS))).alias("month"))
-    by_carrier = Window.partitionBy("carrier")
-    return (grid.join(per_month, ["carrier", "month"], "left")
+    keys = ["carrier", "month"]
+    per_month = medians_of_counts(active_price_counts(sound, keys, active_year), keys, "price")
+    found = F.map_from_entries(F.collect_list(F.struct("month", stat)))  # twelve entries at most
+    return (per_month.groupBy("carrier").agg(found.alias("found"), F.sum("n").alias("total_flights"))
+            .select("carrier", "found", "total_flights",
+                    F.explode(F.sequence(F.lit(1), F.lit(MONTHS))).alias("month"))
             .select("carrier", "month",
-                    F.coalesce(F.col(stat), F.lit(0.0)).alias(stat),
-                    F.coalesce(F.sum("n").over(by_carrier), F.lit(0)).cast("bigint")
-                    .alias("total_flights")))
+                    F.coalesce(F.try_element_at("found", F.col("month")), F.lit(0.0)).alias(name),
+                    "total_flights"))
 
 
 def monthly_mean_price(sound: DataFrame, active_year: int | None = 2015) -> DataFrame:
     """Mean fare per active carrier and calendar month, years pooled."""
-    rows = active_carrier_flights(sound, active_year)
-    per_month = (rows.groupBy("carrier", "month")
-                 .agg(F.avg("price").alias("mean_price"), F.count(F.lit(1)).alias("n")))
-    return _twelve_months(per_month, distinct_carriers(rows), "mean_price")
+    return _twelve_months(sound, active_year, "mean", "mean_price")
 
 
 def monthly_median_price(sound: DataFrame, active_year: int | None = 2015,
                          fast: bool = False) -> DataFrame:
     """Exact (or, with ``fast``, selection) median fare per active carrier and calendar month."""
-    rows = active_carrier_flights(sound, active_year)
-    medians = group_medians(rows, ["carrier", "month"], "price")
-    stat = "fast_median" if fast else "median"
-    per_month = medians.select("carrier", "month", F.col(stat).alias("median_price"), "n")
-    return _twelve_months(per_month, distinct_carriers(rows), "median_price")
+    return _twelve_months(sound, active_year, "fast_median" if fast else "median", "median_price")
+
+
+def route_fare_trend(sound: DataFrame) -> DataFrame:
+    """Mean fare per carrier, route and quarter, beside that of the same quarter a year earlier.
+
+    The year before stands at most one row back among the same quarters, so one
+    window over the small table of means finds it.
+    """
+    route = ["carrier", "origin", "dest"]
+    means = sound.groupBy(*route, "year", "quarter").agg(F.avg("price").alias("mean_price"))
+    before = Window.partitionBy(*route, "quarter").orderBy("year")
+    prior = F.when(F.lag("year").over(before) == F.col("year") - 1, F.lag("mean_price").over(before))
+    return (means.withColumn("prior_mean_price", prior)
+            .withColumn("change", F.col("mean_price") - F.col("prior_mean_price")))
 
 
 def running_price_stats(sound: DataFrame) -> DataFrame:
@@ -121,9 +137,6 @@ def running_price_stats(sound: DataFrame) -> DataFrame:
 
 def fare_statistics(sound: DataFrame, active_year: int | None = 2015) -> DataFrame:
     """Mean, exact median and selection median side by side per active carrier."""
-    rows = active_carrier_flights(sound, active_year)
-    means = rows.groupBy("carrier").agg(F.avg("price").alias("mean_price"))
-    medians = group_medians(rows, ["carrier"], "price")
-    return (means.join(medians, "carrier")
-            .select("carrier", "n", "mean_price", F.col("median").alias("median_price"),
-                    F.col("fast_median").alias("fast_median_price")))
+    return carrier_price_medians(sound, active_year).select(
+        "carrier", "n", F.col("mean").alias("mean_price"), F.col("median").alias("median_price"),
+        F.col("fast_median").alias("fast_median_price"))

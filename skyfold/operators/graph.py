@@ -29,9 +29,9 @@ def bfs_distances(edges: DataFrame, source: DataFrame, target: str | None = None
     edges = cut_lineage(edges.select("src", "dst"))
     level = cut_lineage(source.select("node", F.lit(0).alias("dist"),
                                       F.lit(None).cast("string").alias("prev")))
-    reached = level
+    reached = level  # the union of the stored levels: no node is written twice
     depth = 0
-    if target is not None and level.filter(F.col("node") == target).count() > 0:
+    if target is not None and not level.filter(F.col("node") == target).isEmpty():
         return reached
     while True:
         depth += 1
@@ -42,10 +42,10 @@ def bfs_distances(edges: DataFrame, source: DataFrame, target: str | None = None
                 .join(reached.select("node"), "node", "left_anti")
                 .select("node", F.lit(depth).alias("dist"), "prev"))
         level = cut_lineage(step)
-        if level.count() == 0:
+        if level.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(level))
-        if target is not None and level.filter(F.col("node") == target).count() > 0:
+        reached = reached.unionByName(level)
+        if target is not None and not level.filter(F.col("node") == target).isEmpty():
             break
     return reached
 

@@ -49,11 +49,17 @@ def group_medians(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     ``median`` is the middle value, or the mean of the two middle values for an
     even count; ``fast_median`` is the value at rank ``ceil(n/2)``, always observed.
     """
-    running = with_running_counts(value_counts(df, keys, value), keys, value)
+    return medians_of_counts(value_counts(df, keys, value), keys, value).drop("mean")
+
+
+def medians_of_counts(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The same from ``keys, value, c`` (rows per distinct value), and the ``mean``."""
+    running = with_running_counts(counts, keys, value)
     lo = value_at_rank(lower_middle_rank(), value)
     hi = value_at_rank(upper_middle_rank(), value)
     return (running.groupBy(*keys)
-            .agg(F.max("n").alias("n"), lo.alias("lo"), hi.alias("hi"))
+            .agg(F.max("n").alias("n"), lo.alias("lo"), hi.alias("hi"),
+                 (F.sum(F.col(value) * F.col("c")) / F.sum("c")).alias("mean"))
             .select(*keys, "n",
                     ((F.col("lo") + F.col("hi")) / 2).alias("median"),
-                    F.col("lo").cast("double").alias("fast_median")))
+                    F.col("lo").cast("double").alias("fast_median"), "mean"))

@@ -10,10 +10,10 @@ candidates are gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyfold.functions.clock import clock_minutes, epoch_day, on_timeline
+from skyfold.functions.clock import clock_minutes
 from skyfold.operators.connections import band_join
 
 REQUEST_KEYS = ["year", "month", "day", "origin", "dest"]
@@ -25,15 +25,14 @@ def two_hop_itineraries(legs: DataFrame, min_gap: int = 30, max_gap: int = 60,
     """``fl_date, origin, dest, carrier_code, flight1, flight2, duration`` of every
     candidate; duration is both scheduled elapsed times plus both predicted delays.
 
-    With ``requests`` (``fl_date, origin, dest``), first legs are kept only if they
+    With ``requests`` (``on, origin, dest``), first legs are kept only if they
     leave a requested origin on a requested date and second legs only if they reach
     a requested destination, before the band join pairs them.
     """
-    day = epoch_day("fl_date")
     base = legs.filter(F.col("carrier_code").isNotNull()).select(
         "carrier_code", "fl_date", "origin", "dest", "fl_num", "crs_elapsed", "pred_delay",
-        on_timeline(day, clock_minutes("crs_dep_time")).alias("dep_at"),
-        on_timeline(day, clock_minutes("crs_arr_time")).alias("arr_at"))
+        clock_minutes("crs_dep_time").alias("dep_at"),
+        clock_minutes("crs_arr_time").alias("arr_at"))
     first = base.select("carrier_code", "fl_date", F.col("dest").alias("hub"),
                         F.col("origin").alias("f_origin"), F.col("fl_num").alias("flight1"),
                         F.col("crs_elapsed").alias("f_elapsed"),
@@ -43,10 +42,12 @@ def two_hop_itineraries(legs: DataFrame, min_gap: int = 30, max_gap: int = 60,
                          F.col("crs_elapsed").alias("g_elapsed"),
                          F.col("pred_delay").alias("g_pred"), F.col("dep_at").alias("g_dep"))
     if requests is not None:
-        first = first.join(requests.select("fl_date", F.col("origin").alias("f_origin")).distinct(),
-                           ["fl_date", "f_origin"], "left_semi")
-        second = second.join(requests.select("fl_date", F.col("dest").alias("g_dest")).distinct(),
-                             ["fl_date", "g_dest"], "left_semi")
+        first = (first.withColumn("on", _date("fl_date"))
+                 .join(requests.select("on", F.col("origin").alias("f_origin")).distinct(),
+                       ["on", "f_origin"], "left_semi").drop("on"))
+        second = (second.withColumn("on", _date("fl_date"))
+                  .join(requests.select("on", F.col("dest").alias("g_dest")).distinct(),
+                        ["on", "g_dest"], "left_semi").drop("on"))
     pairs = band_join(first, second, ["carrier_code", "fl_date", "hub"], "f_arr", "g_dep",
                       min_gap, max_gap)
     duration = F.col("f_elapsed") + F.col("g_elapsed") + F.col("f_pred") + F.col("g_pred")
@@ -54,15 +55,21 @@ def two_hop_itineraries(legs: DataFrame, min_gap: int = 30, max_gap: int = 60,
                         "carrier_code", "flight1", "flight2", duration.alias("duration"))
 
 
+def _date(text: str) -> Column:
+    """The date of a text such as ``2015-01-05`` or ``2015-1-5``."""
+    return F.col(text).try_cast("date")
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Requests counted once, with their date as ``yyyy-MM-dd`` text."""
-    date = F.format_string("%04d-%02d-%02d", "year", "month", "day")
-    return requests.select(*REQUEST_KEYS).distinct().withColumn("fl_date", date)
+    """Requests counted once, with their date as ``on``."""
+    date = F.try_make_timestamp("year", "month", "day", F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    return requests.select(*REQUEST_KEYS).distinct().withColumn("on", date)
 
 
 def match_requests(requests: DataFrame, itineraries: DataFrame) -> DataFrame:
     """Every itinerary answering a request (same date, origin and destination)."""
-    return distinct_requests(requests).join(itineraries, ["fl_date", "origin", "dest"]).select(
+    dated = itineraries.withColumn("on", _date("fl_date"))
+    return distinct_requests(requests).join(dated, ["on", "origin", "dest"]).select(
         *REQUEST_KEYS, "carrier_code", "flight1", "flight2", "duration")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyfold.functions.tokens import initial_class, line_count, tokens
+from skyfold.functions.tokens import initial_class, line_count, token_count, tokens
 
 
 def tokenize(docs: DataFrame, text_col: str = "text", tokenizer: str = "whitespace",
@@ -64,7 +64,7 @@ def text_counts(docs: DataFrame, by: str = "source", text_col: str = "text") ->
     """``by, n_lines, n_tokens`` summed over the documents of each group."""
     return (docs.groupBy(by)
             .agg(F.sum(line_count(text_col)).cast("bigint").alias("n_lines"),
-                 F.sum(F.coalesce(F.size(tokens(text_col)), F.lit(0))).cast("bigint").alias("n_tokens")))
+                 F.sum(token_count(text_col)).cast("bigint").alias("n_tokens")))
 
 
 def bucket_counts(docs: DataFrame, id_col: str, n: int = 3, text_col: str = "text") -> DataFrame:

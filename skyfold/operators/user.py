@@ -90,6 +90,21 @@ def _stream_whole_keys(batches: Iterable[pd.DataFrame], keys: list[str],
         yield carry
 
 
+def _combine_task(batches: Iterable[pd.DataFrame], combine: Callable[[pd.DataFrame], pd.DataFrame],
+                  held_rows: int = 200_000) -> Iterator[pd.DataFrame]:
+    """Combine the batches of a task with one another; beyond ``held_rows`` combined
+    rows, pass them on and start afresh."""
+    held = None
+    for batch in batches:
+        own = combine(batch)
+        held = own if held is None else combine(pd.concat([held, own], ignore_index=True))
+        if len(held) > held_rows:
+            yield held
+            held = None
+    if held is not None:
+        yield held
+
+
 def combine_reduce(df: DataFrame, keys: list[str],
                    combine: Callable[[pd.DataFrame], pd.DataFrame],
                    reduce: Callable[[pd.DataFrame], pd.DataFrame],
@@ -98,14 +113,13 @@ def combine_reduce(df: DataFrame, keys: list[str],
     """Two-phase user aggregate.
 
     ``combine(batch)`` must keep the input shape and be associative and
-    commutative; it shrinks each Arrow batch before the shuffle. Rows are then
+    commutative; it shrinks the rows of each task before the shuffle. Rows are then
     hash-partitioned on ``keys`` and sorted, and ``reduce(chunk)`` receives chunks
     holding whole keys (all rows of each key it sees). Rows of a key that spans
     several batches are combined again while they wait, so a hot key costs the
     memory of its combined form, not of its rows.
     """
-    combined = df.mapInPandas(lambda it: (combine(b) for b in it),
-                              combined_schema or df.schema)
+    combined = df.mapInPandas(lambda it: _combine_task(it, combine), combined_schema or df.schema)
     clustered = combined.repartition(*keys).sortWithinPartitions(*keys)
     return clustered.mapInPandas(
         lambda it: (reduce(chunk) for chunk in _stream_whole_keys(it, keys, combine)), schema)

@@ -62,7 +62,7 @@ def _empty(c: str) -> Column:
 
 
 def _airport_code(c: str) -> Column:
-    return F.coalesce(F.col(c).rlike("^[A-Za-z0-9]{3}$"), F.lit(False))
+    return F.coalesce(F.col(c).rlike("^[A-Za-z0-9]{3}\\z"), F.lit(False))
 
 
 _TERMS = ("_v_crs_dep", "_v_crs_arr", "_v_dep", "_v_arr")

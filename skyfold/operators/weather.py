@@ -9,16 +9,14 @@ per partition, a table as small as the number of partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyfold.functions.clock import clock_number
 from skyfold.operators.ranks import value_counts, with_running_counts
 
-MEASURES = ("station_type", "sky_conditions", "visibility", "weather_type", "dry_bulb_temp",
-            "wet_bulb_temp", "dew_point_temp", "relative_humidity", "wind_speed",
-            "wind_direction", "station_pressure", "sea_level_pressure", "record_type",
-            "hourly_precip")
-DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\z"
+_NO_HOUR = 100  # after every real hour
 ORDER = ["value", "wban", "obs_date", "obs_time"]
 
 
@@ -33,7 +31,7 @@ def clean_weather(obs: DataFrame, measure: str = "dry_bulb_temp") -> DataFrame:
         raise ValueError(f"unknown measure column {measure!r}")
     wban, ymd, time = F.trim("wban"), F.trim("year_month_day"), F.trim("time")
     raw = F.trim(F.col(measure))
-    date = F.when(ymd.rlike("^[0-9]{8}$"), F.try_to_timestamp(ymd, F.lit("yyyyMMdd")).cast("date"))
+    date = F.when(ymd.rlike("^[0-9]{8}\\z"), F.try_to_timestamp(ymd, F.lit("yyyyMMdd")).cast("date"))
     typed = obs.select(wban.alias("wban"), date.alias("obs_date"), time.alias("obs_time"),
                        F.when(raw.rlike(DECIMAL), raw.cast("double")).alias("value"))
     return typed.filter((F.length("wban") > 0) & (F.length("obs_time") > 0)
@@ -103,3 +101,21 @@ def buckets_from_cuts(values: DataFrame, cuts: list[float], value: str = "value"
     return (values.groupBy(bucket.cast("int").alias("bucket"))
             .agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
                  F.count(F.lit(1)).alias("n_rows")))
+
+
+def daily_extremes(obs: DataFrame) -> DataFrame:
+    """``wban, obs_date, min_value, min_hour, max_value, max_hour`` of clean observations.
+
+    An hour is the earliest at which the extreme value was seen; observations whose
+    time is no ``hhmm`` text count without an hour.
+    """
+    hour = F.coalesce((clock_number("obs_time") / 100).cast("int"), F.lit(_NO_HOUR))
+    low = F.min(F.struct("value", "hour"))
+    high = F.min(F.struct((-F.col("value")).alias("value"), "hour"))
+
+    def seen(extreme: str) -> Column:
+        return F.nullif(F.col(f"{extreme}.hour"), F.lit(_NO_HOUR))
+
+    return (obs.withColumn("hour", hour).groupBy("wban", "obs_date").agg(low.alias("low"), high.alias("high"))
+            .select("wban", "obs_date", F.col("low.value").alias("min_value"), seen("low").alias("min_hour"),
+                    (-F.col("high.value")).alias("max_value"), seen("high").alias("max_hour")))

@@ -20,12 +20,12 @@ from skyfold.operators import fares, validation
 from skyfold.plans.flight_sql import (ACTIVE_SOUND_FLIGHTS_SQL, BASIC_FLIGHTS_SQL,
                                       SOUND_FLIGHTS_SQL, STANDARD_FLIGHTS_SQL)
 from skyfold.session import run_dir
-from skyfold.sources.sinks import read_delimited, write_delimited
+from skyfold.sources.sinks import write_delimited
 from skyfold.sources.tables import read_table
 
 
 def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flights", spread=True)
+    return read_table(spark, data_dir, "flights")
 
 
 def sound(spark: SparkSession, data_dir: str, profile: str = "standard") -> DataFrame:
@@ -39,9 +39,15 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 
 def _land(spark: SparkSession, df: DataFrame, path: str, schema: StructType,
           order: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as tab-separated part files and return the rows read back."""
-    write_delimited(df, path)
-    back = read_delimited(spark, path, schema)
+    """Write ``df`` as tab-separated part files under ``path``.
+
+    The job runs once, into a Parquet copy beside the text (``<path>.rows``); the
+    rows returned come from that copy, so every value is exactly the job's.
+    """
+    rows = f"{path.rstrip('/')}.rows"
+    df.write.mode("overwrite").parquet(rows)
+    back = spark.read.schema(schema).parquet(rows)
+    write_delimited(back, path)
     return back.orderBy(*order) if order else back
 
 
@@ -302,3 +308,17 @@ CARRIER_YEAR_PARTITIONS_SQL = f"""
 SELECT carrier, year, CAST(count(*) AS BIGINT) AS n_rows
 FROM ({SOUND_FLIGHTS_SQL}) s GROUP BY carrier, year
 """
+
+
+def carrier_route_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare per carrier, route and quarter, and its change within a year."""
+    return fares.route_fare_trend(sound(spark, data_dir))
+
+
+CARRIER_ROUTE_FARE_TREND_SQL = f"""
+WITH m AS (SELECT carrier, origin, dest, year, quarter, avg(price) AS mean_price
+           FROM ({SOUND_FLIGHTS_SQL}) s GROUP BY ALL)
+SELECT a.*, b.mean_price AS prior_mean_price, a.mean_price - b.mean_price AS change
+FROM m a LEFT JOIN m b ON a.carrier = b.carrier AND a.origin = b.origin AND a.dest = b.dest
+                      AND a.quarter = b.quarter AND a.year = b.year + 1
+"""

@@ -14,7 +14,7 @@ from skyfold.sources.tables import read_table
 
 
 def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flights", spread=True)
+    return read_table(spark, data_dir, "flights")
 
 
 def _source(spark: SparkSession, flights: DataFrame, source: str | None) -> DataFrame:
@@ -64,7 +64,10 @@ def airport_shortest_path(spark: SparkSession, data_dir: str, source: str | None
     reachable airport, ties by smallest code)."""
     flights = _flights(spark, data_dir)
     src = _source(spark, flights, source)
-    source_code = src.first()["node"]
+    first = src.first()
+    if first is None or first["node"] is None:
+        return spark.createDataFrame([], "step int, node string")
+    source_code = first["node"]
     reached = graph.bfs_distances(graph.route_edges(flights), src, target)
     if target is None:
         target = reached.orderBy(F.desc("dist"), "node").first()["node"]

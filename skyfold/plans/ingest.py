@@ -43,7 +43,9 @@ def write_records(lines: DataFrame, out_dir: str, batch: int | None = None) -> N
     else:
         parsed = parsed.withColumn("batch", F.lit(batch))
         parts = ["outcome", "batch"]
-    (parsed.sortWithinPartitions(*parts).write.mode("overwrite")
+    # Rows of a file gather in one task, and thus in one file per outcome, unless there are
+    # so many that adaptive execution splits them.
+    (parsed.hint("rebalance", *parts).sortWithinPartitions(*parts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(f"{out_dir}/records"))
 
@@ -51,7 +53,9 @@ def write_records(lines: DataFrame, out_dir: str, batch: int | None = None) -> N
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -81,6 +85,6 @@ def ingest_flight_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Parse, validate, land and quarantine the delivered flight files; one status
     row per line."""
     path = run_dir(spark, "ingest_flight_files", out_dir)
-    return ingest_lines(spark, read_table(spark, data_dir, "flight_lines", spread=True), path)
+    return ingest_lines(spark, read_table(spark, data_dir, "flight_lines"), path)
 
 

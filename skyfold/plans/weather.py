@@ -10,7 +10,7 @@ from skyfold.sources.tables import read_table
 
 
 def _clean(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    return weather.clean_weather(read_table(spark, data_dir, "weather_obs", spread=True), measure)
+    return weather.clean_weather(read_table(spark, data_dir, "weather_obs"), measure)
 
 
 def weather_clean(spark: SparkSession, data_dir: str, measure: str = "dry_bulb_temp") -> DataFrame:
@@ -36,9 +36,10 @@ WEATHER_CLEAN_SQL = _clean_sql()
 
 
 def weather_sort(spark: SparkSession, data_dir: str, measure: str = "dry_bulb_temp",
-                 parts: int = 8, out_dir: str | None = None) -> DataFrame:
-    """Total order of the clean observations, written as ``parts`` ordered,
-    non-overlapping Parquet part files; returns every row with its position."""
+                 parts: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Total order of the clean observations, written as ordered, non-overlapping
+    Parquet part files; returns every row with its position. The session's shuffle
+    settings decide their number unless ``parts`` does."""
     path = run_dir(spark, "weather_sort", out_dir)
     parted = weather.range_sorted(_clean(spark, data_dir, measure), parts)
     parted.write.mode("overwrite").parquet(path)
@@ -90,3 +91,19 @@ def approx_weather_range_buckets(spark: SparkSession, data_dir: str,
     """Equal-depth histogram with cuts from a bounded-memory quantile estimate."""
     values = _clean(spark, data_dir, measure)
     return weather.buckets_from_cuts(values, weather.approx_cuts(values, n, accuracy))
+
+
+def weather_station_daily_extremes(spark: SparkSession, data_dir: str,
+                                   measure: str = "dry_bulb_temp") -> DataFrame:
+    """Lowest and highest clean value per station and day, with the hour of each."""
+    return weather.daily_extremes(_clean(spark, data_dir, measure))
+
+
+WEATHER_STATION_DAILY_EXTREMES_SQL = f"""
+WITH c AS (SELECT wban, obs_date, value, CASE WHEN regexp_full_match(obs_time, '[0-9]{{1,4}}')
+                  THEN CAST(obs_time AS INTEGER) // 100 END AS hour FROM ({WEATHER_CLEAN_SQL}) o),
+d AS (SELECT wban, obs_date, min(value) AS lo, max(value) AS hi FROM c GROUP BY ALL)
+SELECT wban, obs_date, lo AS min_value, min(hour) FILTER (value = lo) AS min_hour,
+       hi AS max_value, min(hour) FILTER (value = hi) AS max_hour
+FROM c JOIN d USING (wban, obs_date) GROUP BY wban, obs_date, lo, hi
+"""

@@ -87,7 +87,7 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     if "line_number" in lines.columns:
         header = F.col("line_number") == 1
     else:
-        header = F.col("line").rlike('^"(year|row)"')
+        header = F.col("line").rlike('(?i)^"(year|row)"')
     raw = F.from_csv(F.col("line"), _RAW, {"mode": "PERMISSIVE"})
     # ``inline`` spreads the parsed struct into columns. Taking fields from the
     # struct one by one would let the optimizer split ``from_csv`` into one

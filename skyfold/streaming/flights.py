@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from skyfold.operators import connections as conn
 from skyfold.operators.validation import sound_flights
@@ -102,7 +103,8 @@ def start_missed_connections(spark: SparkSession, landing_dir: str, out_dir: str
         legs_new = legs_new.withColumn("month_key", F.substring("fl_date", 1, 7))
         (legs_new.write.mode("overwrite").partitionBy("month_key")
          .parquet(f"{out_dir}/legs/batch={batch_id}"))
-        new = spark.read.parquet(f"{out_dir}/legs/batch={batch_id}")
+        # The schema is given, since a batch without usable flights writes no file.
+        new = spark.read.schema(legs_new.schema).parquet(f"{out_dir}/legs/batch={batch_id}")
         months = [r["month_key"] for r in new.select("month_key").distinct().collect()]
         old = None
         if batch_id > 0 and months:
@@ -111,7 +113,8 @@ def start_missed_connections(spark: SparkSession, landing_dir: str, out_dir: str
                 y, mo = int(m[:4]), int(m[5:7])
                 wanted.update({m, f"{y + (mo == 12):04d}-{mo % 12 + 1:02d}",
                                f"{y - (mo == 1):04d}-{(mo - 2) % 12 + 1:02d}"})
-            old = (spark.read.option("basePath", f"{out_dir}/legs").parquet(f"{out_dir}/legs")
+            stored = StructType([*legs_new.schema, StructField("batch", IntegerType())])
+            old = (spark.read.schema(stored).parquet(f"{out_dir}/legs")
                    .filter((F.col("batch") < batch_id) & F.col("month_key").isin(sorted(wanted)))
                    .drop("batch"))
         first_new = conn.leg_pairs(conn.first_legs(new), conn.second_legs(new))

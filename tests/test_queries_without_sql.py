@@ -32,7 +32,8 @@ def test_approx_weather_cuts_are_within_one_percent(spark, small_dir):
     his = [r["hi"] for r in rows][:-1]
     for i, cut in enumerate(his, start=1):
         target = math.ceil(i * n / 8)
-        assert (values < cut).sum() <= target - 1 + 0.01 * n + (values == cut).sum()
+        assert (values < cut).sum() <= target + 0.01 * n
+        assert (values <= cut).sum() >= target - 0.01 * n
 
 
 def test_player_team_years_lists_every_row_in_order(spark, small_dir):

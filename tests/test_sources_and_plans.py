@@ -9,12 +9,13 @@ import os
 from pyspark.sql import functions as F
 
 from skyfold.functions.numeric import coerce_numeric, flag_text, format_report, percent
-from skyfold.operators import connections, delay, validation, weather
+from skyfold.operators import connections, delay, fares, validation, weather
 from skyfold.plans import connections as connection_plans
 from skyfold.plans import fares as fare_plans
 from skyfold.plans import text as text_plans
 from skyfold.sources import files, sinks
 from skyfold.sources.flight_lines import read_text_lines
+from skyfold.sources.tables import read_table
 
 
 def test_text_files_plain_and_gzip_with_filter(spark, tmp_path):
@@ -84,7 +85,7 @@ def test_numeric_coercion_and_report_formats(spark):
     assert [(r["a"], r["b"]) for r in got] == [(1.0, 2.5), (0.0, 0.0), (0.0, 3.0)]
     lines = format_report(df.select(F.lit(8.745).alias("pct"), "f"),
                           {"pct": percent("pct"), "f": flag_text("f")}, named=True).collect()
-    assert [r["line"] for r in lines][:2] == ["pct=8.75%\tf=TRUE", "pct=8.75%\tf=FALSE"]
+    assert [r["line"] for r in lines] == ["pct=8.75%\tf=TRUE", "pct=8.75%\tf=FALSE", "pct=8.75%\tf="]
 
 
 def _plan(df) -> str:
@@ -106,7 +107,7 @@ def test_native_jobs_run_no_python(spark, tiny_dir):
 
 
 def test_scans_prune_columns_and_push_filters(spark, tiny_dir):
-    df = spark.read.parquet(f"{tiny_dir}/flights.parquet").filter(F.col("year") == 2015).select("carrier")
+    df = fares.distinct_carriers(read_table(spark, tiny_dir, "flights"), 2015)
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,2015)]" in plan
     assert "ReadSchema: struct<year:int,carrier:string>" in plan

@@ -132,3 +132,34 @@ def group_values(df: DataFrame, keys: list[str], fields: list[str], name: str) -
     """Each key's rows as one list of ``struct(fields)``, sorted by the fields."""
     return df.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(*fields))).alias(name))
+
+
+def career_summary(players: DataFrame, batting: DataFrame, pitching: DataFrame, salaries: DataFrame,
+                   hall: DataFrame) -> DataFrame:
+    """One career line per row of ``players``, also for players without records.
+
+    The records are stacked and summed in one grouping, so rows of one table never multiply
+    those of another. Repeated salary rows count once. Averages are null without a divisor.
+    """
+    batted = F.col("h").isNotNull() & F.col("ab").isNotNull()
+    pitched = F.col("er").isNotNull() & F.col("ip_outs").isNotNull()
+    records = union_tagged({
+        "batting": batting.select("player_id", "year", "hr", F.when(batted, F.col("h")).alias("h"),
+                                  F.when(batted, F.col("ab")).alias("ab")),
+        "pitching": pitching.select("player_id", "year", F.when(pitched, F.col("er")).alias("er"),
+                                    F.when(pitched, F.col("ip_outs")).alias("ip_outs")),
+        "salaries": salaries.distinct().select("player_id", "salary"),
+        "hall": hall.select("player_id", (F.col("inducted") == "Y").alias("inducted")),
+    })
+    sums = records.groupBy("player_id").agg(
+        F.count_distinct("year").alias("seasons"), F.max("inducted").alias("inducted"),
+        *(F.sum(c).alias(c) for c in ("hr", "h", "ab", "er", "ip_outs", "salary")))
+
+    def total(name: str) -> F.Column:
+        return F.coalesce(F.col(name).cast("long"), F.lit(0).cast("long"))
+
+    return players.select("player_id", full_name("name_first", "name_last").alias("name")).join(
+        sums, "player_id", "left").select(
+        "player_id", "name", total("seasons").alias("seasons"), total("hr").alias("hr"),
+        F.try_divide("h", "ab").alias("batting_avg"), F.try_divide(27 * F.col("er"), "ip_outs").alias("era"),
+        total("salary").alias("earnings"), F.coalesce("inducted", F.lit(False)).alias("inducted"))

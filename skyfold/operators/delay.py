@@ -33,12 +33,13 @@ ROUTING_FEATURES = ["crs_dep_time", "crs_arr_time", "crs_elapsed", "distance_gro
                     "origin_airport_id", "dest_airport_id", "fl_num"]
 
 
-def classifier_features(rows: DataFrame) -> DataFrame:
+def classifier_features(rows: DataFrame, *keep: str) -> DataFrame:
     """``flight_key``, the four classifier features as doubles (null as 0) and
-    ``label`` (``arr_delay > 0``; null when the delay is unknown); ``year`` kept."""
+    ``label`` (``arr_delay > 0``; null when the delay is unknown); ``year`` and
+    the columns ``keep`` stay."""
     feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in CLASSIFIER_FEATURES]
     label = F.when(F.col("arr_delay").isNotNull(), F.col("arr_delay") > 0)
-    return rows.select(flight_key().alias("flight_key"), *feats, label.alias("label"), "year")
+    return rows.select(flight_key().alias("flight_key"), *feats, label.alias("label"), "year", *keep)
 
 
 def routing_features(rows: DataFrame) -> DataFrame:

@@ -65,3 +65,14 @@ def flight_movements(flights: DataFrame) -> DataFrame:
                            F.inline(both))
             .select("carrier", "airport_id", "fl_date", "kind", "sched_min", "actual_min",
                     "cancelled"))
+
+
+def punctuality(flights: DataFrame) -> DataFrame:
+    """Per carrier, year and month: flights, cancellations, arrivals 15 minutes late or more and
+    the mean arrival delay. Flights without an arrival delay count in ``n_flights`` only."""
+    delay = F.when(F.col("cancelled") != 1, F.col("arr_delay"))
+    late = F.count_if(delay >= 15)
+    return flights.groupBy("carrier", "year", "month").agg(
+        F.count("*").alias("n_flights"), F.count_if(F.col("cancelled") == 1).alias("n_cancelled"),
+        late.alias("n_late"), F.try_divide(F.lit(100.0) * late, F.count(delay)).alias("late_pct"),
+        F.avg(delay).alias("mean_arr_delay"))

@@ -1,6 +1,6 @@
-"""Breadth-first search over a directed edge table.
+"""Searches over the route graph: fewest flights and earliest arrival.
 
-Each level is one frontier join against the edges, a ``min`` over candidate
+Breadth-first search goes level by level. Each level is one frontier join against the edges, a ``min`` over candidate
 predecessors and an anti-join against the nodes already reached. The new level
 is cut from its lineage with a reliable checkpoint in the shared folder, so the
 plan stays one level deep however long the search runs; the loop only brings
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfold.functions.clock import epoch_day
+from skyfold.operators.flight_rows import with_clock_minutes
 from skyfold.session import cut_lineage
 
 
@@ -50,6 +52,38 @@ def bfs_distances(edges: DataFrame, source: DataFrame, target: str | None = None
     return reached
 
 
+def scheduled_legs(flights: DataFrame) -> DataFrame:
+    """``origin, dest, leaves, arrives`` per flight: scheduled minutes since the epoch, each in
+    the local time of its airport."""
+    zone = F.when(F.col("tz_offset") > 720, F.col("tz_offset") - 1440).otherwise(F.col("tz_offset"))
+    leaves = epoch_day("fl_date").cast("long") * 1440 + F.col("crs_dep_min")
+    return with_clock_minutes(flights).select(
+        "origin", "dest", leaves.alias("leaves"), (leaves + F.col("crs_elapsed") + zone).alias("arrives"))
+
+
+def earliest_arrivals(legs: DataFrame, source: DataFrame, start: int, min_gap: int = 30) -> DataFrame:
+    """``airport, arrives_at`` for every airport that trips from ``source`` (column ``node``) reach.
+
+    The first leg leaves at ``start`` or later, each further one at least ``min_gap`` minutes
+    after the arrival before it. Every round follows the legs that the last round opened up:
+    those leaving after an airport's new earliest time and before its previous one. A leg is
+    thus followed once in the whole search. The state has one row per airport.
+    """
+    legs = cut_lineage(legs.dropna())
+    state = cut_lineage(source.dropna().select(
+        F.col("node").alias("airport"), F.lit(start).cast("long").alias("ready"),
+        F.lit(None).cast("long").alias("before"), F.lit(True).alias("moved")))
+    while not (moved := state.filter("moved")).isEmpty():
+        opened = legs.join(moved, F.col("origin") == F.col("airport")).filter(
+            "leaves >= ready AND (before IS NULL OR leaves < before)")
+        found = opened.groupBy(F.col("dest").alias("airport")).agg((F.min("arrives") + min_gap).alias("found"))
+        state = cut_lineage(state.select("airport", F.col("ready").alias("before")).join(found, "airport", "full").select(
+            "airport", F.least("before", "found").alias("ready"), "before",
+            F.coalesce(F.col("found") < F.col("before"), F.col("before").isNull()).alias("moved")))
+    return (state.join(source, F.col("airport") == F.col("node"), "left_anti")
+            .select("airport", (F.col("ready") - min_gap).alias("arrives_at")))
+
+
 def shortest_path(reached: DataFrame, source: str, target: str) -> DataFrame:
     """``step, node`` from ``source`` (step 0) to ``target`` following ``prev``;
     no rows when the target was not reached."""

@@ -198,3 +198,28 @@ def player_team_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's seasons and teams as one sorted list."""
     return bb.group_values(_t(spark, data_dir, "appearances"), ["player_id"], ["year", "team_id"],
                            "seasons")
+
+
+def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons, batting, pitching, earnings and hall-of-fame induction of every player."""
+    return bb.career_summary(*(_t(spark, data_dir, name) for name in (
+        "players", "batting", "pitching", "salaries", "hall_of_fame")))
+
+
+PLAYER_CAREER_SUMMARY_SQL = """
+WITH seasons AS (
+  SELECT player_id, count(DISTINCT year) AS seasons
+  FROM (SELECT player_id, year FROM batting UNION SELECT player_id, year FROM pitching) y GROUP BY player_id),
+b AS (SELECT player_id, sum(hr) AS hr, sum(h) FILTER (ab IS NOT NULL) AS h, sum(ab) FILTER (h IS NOT NULL) AS ab
+      FROM batting GROUP BY player_id),
+p AS (SELECT player_id, sum(er) FILTER (ip_outs IS NOT NULL) AS er, sum(ip_outs) FILTER (er IS NOT NULL) AS outs
+      FROM pitching GROUP BY player_id),
+s AS (SELECT player_id, sum(salary) AS earnings FROM (SELECT DISTINCT * FROM salaries) d GROUP BY player_id)
+SELECT r.player_id, concat_ws(' ', r.name_first, r.name_last) AS name,
+       CAST(coalesce(seasons, 0) AS BIGINT) AS seasons, CAST(coalesce(b.hr, 0) AS BIGINT) AS hr,
+       CAST(b.h AS DOUBLE) / nullif(b.ab, 0) AS batting_avg, 27.0 * CAST(p.er AS DOUBLE) / nullif(p.outs, 0) AS era,
+       CAST(coalesce(earnings, 0) AS BIGINT) AS earnings,
+       EXISTS (SELECT 1 FROM hall_of_fame f WHERE f.player_id = r.player_id AND f.inducted = 'Y') AS inducted
+FROM players r LEFT JOIN seasons USING (player_id) LEFT JOIN b USING (player_id)
+LEFT JOIN p USING (player_id) LEFT JOIN s USING (player_id)
+"""

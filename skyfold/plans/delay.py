@@ -11,6 +11,8 @@ from skyfold.operators import delay, validation
 from skyfold.plans.fares import _flights
 from skyfold.plans.flight_sql import PREDICTION_FLIGHTS_SQL
 from skyfold.session import run_dir
+from skyfold.sources.files import read_side_input
+from skyfold.sources.flight_lines import typed_lines
 from skyfold.sources.sinks import write_lines
 
 SCORE_YEAR = 2015
@@ -74,6 +76,37 @@ def delay_classifier_evaluation(spark: SparkSession, data_dir: str,
     return spark.read.parquet(f"{path}/confusion")
 
 
+def score_delivered_flights(spark: SparkSession, data_dir: str, lines_path: str, truth_path: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Score delivered ``score_*`` files with a forest trained on all flights of ``data_dir``.
+
+    ``lines_path`` holds delivered lines as Parquet, ``truth_path`` text lines ``flight_key,TRUE``
+    (late) or ``FALSE``. A key that the truth has several times is late if one line says so.
+    Returns ``source_file, line_number, flight_key, predicted, actual`` for every line to score;
+    ``actual`` is null for keys without truth. ``out_dir`` also gets the predictions as text, the
+    confusion matrix and the accuracy.
+    """
+    path = run_dir(spark, "score_delivered_flights", out_dir)
+    spark = spark.newSession()  # see train_forest
+    history = delay.classifier_features(prediction_rows(spark, data_dir))
+    model = delay.train_forest(history)
+    lines = typed_lines(spark.read.parquet(lines_path)).filter("_score AND NOT _header AND NOT _bad_width")
+    features = delay.classifier_features(lines, "source_file", "line_number")
+    truth = (read_side_input(spark, truth_path, "truth").groupBy("flight_key")
+             .agg(F.max("delayed").alias("actual")))
+    (delay.apply_forest(model, features).withColumnRenamed("delayed", "predicted")
+     .join(truth, "flight_key", "left")
+     .select("source_file", "line_number", "flight_key", "predicted", "actual")
+     .write.mode("overwrite").parquet(f"{path}/scored"))
+    scored = spark.read.parquet(f"{path}/scored")
+    verdict = F.when(F.col("predicted"), "TRUE").otherwise("FALSE")
+    write_lines(scored.select(F.concat_ws("\t", F.coalesce("flight_key", F.lit("")), verdict).alias("line")),
+                f"{path}/predictions")
+    delay.confusion_matrix(scored, "actual", "predicted").write.mode("overwrite").parquet(f"{path}/confusion")
+    delay.prediction_accuracy(scored, "actual", "predicted").write.mode("overwrite").parquet(f"{path}/accuracy")
+    return scored
+
+
 # --- linear delay model --------------------------------------------------------------------------
 
 def history_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,14 @@ over the directed edges of the ``flights`` table."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.operators import graph
+from skyfold.operators import graph, validation
 from skyfold.operators.baseball import most_frequent
+from skyfold.plans.flight_sql import CONNECTION_FLIGHTS_SQL
 from skyfold.session import run_dir
 from skyfold.sources.sinks import write_delimited
 from skyfold.sources.tables import read_table
@@ -84,3 +87,33 @@ path(step, node) AS (
 )
 SELECT CAST(step AS INTEGER) AS step, node FROM path
 """
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str, source: str | None = None,
+                      start: datetime.datetime = datetime.datetime(2015, 1, 1), min_gap: int = 30,
+                      out_dir: str | None = None) -> DataFrame:
+    """Earliest scheduled arrival at every other airport for someone at ``source`` (default: the
+    busiest origin) from ``start`` on, over trips of any number of flights."""
+    path = run_dir(spark, "earliest_arrivals", out_dir)
+    flights = _flights(spark, data_dir)
+    minute = int((start - datetime.datetime(1970, 1, 1)).total_seconds() // 60)
+    legs = graph.scheduled_legs(validation.sound_flights(flights, "connections"))
+    reached = graph.earliest_arrivals(legs, _source(spark, flights, source), minute, min_gap)
+    write_delimited(reached, path)
+    return reached
+
+
+EARLIEST_ARRIVALS_SQL = f"""
+WITH RECURSIVE l AS (
+  SELECT origin, dest, leaves, leaves + crs_elapsed + tz_offset - CASE WHEN tz_offset > 720 THEN 1440 ELSE 0 END AS arrives
+  FROM (SELECT *, datediff('day', DATE '1970-01-01', CAST(fl_date AS DATE)) * 1440 + crs_dep_min AS leaves
+        FROM ({CONNECTION_FLIGHTS_SQL}) v WHERE reject_reason IS NULL) t),
+src AS (SELECT origin AS airport FROM flights WHERE length(origin) > 0 AND length(dest) > 0
+        GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1),
+trip(airport, ready) AS (
+  SELECT airport, datediff('day', DATE '1970-01-01', DATE '2015-01-01') * 1440 FROM src
+  UNION
+  SELECT dest, arrives + 30 FROM trip JOIN l ON l.origin = trip.airport AND l.leaves >= trip.ready)
+SELECT airport, CAST(min(ready) - 30 AS BIGINT) AS arrives_at FROM trip
+WHERE airport NOT IN (SELECT airport FROM src) GROUP BY airport
+"""

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.session import run_dir
-from skyfold.sources.flight_lines import parse_flight_lines
-from skyfold.sources.tables import read_table
+from skyfold.sources.flight_lines import FLIGHT_FIELDS, parse_flight_lines
+from skyfold.sources.tables import read_table, table_path
 
+FLIGHT_IDENTITY = ["carrier", "fl_date", "fl_num", "origin", "dest", "crs_dep_time"]
 STATUS_COLUMNS = ["source_file", "line_number", "status", "reject_reason"]
 
 
@@ -88,3 +89,28 @@ def ingest_flight_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return ingest_lines(spark, read_table(spark, data_dir, "flight_lines"), path)
 
 
+def latest_flight_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current flight table from all delivered lines, in ``<out_dir>/flights.parquet``.
+
+    Of the accepted lines about one flight, the one loaded last counts, so resent files and
+    corrected records replace what came before. Other flight jobs can read the output folder.
+    """
+    path = table_path(run_dir(spark, "latest_flight_records", out_dir), "flights")
+    lines = parse_flight_lines(read_table(spark, data_dir, "flight_lines"))
+    latest = latest_records(lines.filter(F.col("status") == "accepted"))
+    latest.write.mode("overwrite").parquet(path)
+    return spark.read.schema(latest.schema).parquet(path).select(
+        *FLIGHT_IDENTITY, "source_file", "line_number", "arr_delay", "price")
+
+
+def latest_records(accepted: DataFrame) -> DataFrame:
+    """All flight columns, ``source_file`` and ``line_number`` of each flight's latest line.
+
+    Ties of ``loaded_at`` go to the greatest file name, then the greatest line number. Lines are
+    reduced before the shuffle, so a record that is resent very often costs no more than others.
+    """
+    names = [name for name, _, _ in FLIGHT_FIELDS]
+    rest = [name for name in names if name not in FLIGHT_IDENTITY]
+    last = F.max(F.struct("loaded_at", "source_file", "line_number", *rest)).alias("last")
+    return accepted.groupBy(*FLIGHT_IDENTITY).agg(last).select(*FLIGHT_IDENTITY, "last.*").select(
+        *names, "source_file", "line_number")

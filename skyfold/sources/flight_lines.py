@@ -75,12 +75,10 @@ def typed_fields(score: Column) -> list[Column]:
     return out
 
 
-def parse_flight_lines(lines: DataFrame) -> DataFrame:
-    """Per line: ``source_file, line_number, status, reject_reason``, the typed
-    flight columns (null unless the line was converted) and ``line``.
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its typed flight columns, not validated.
 
-    ``status`` is ``header``, ``bad_width``, ``rejected`` (converted but not sound
-    under the standard rules) or ``accepted``.
+    Adds ``_header`` (a header line) and ``_bad_width`` (not the number of fields its file has).
     """
     score = is_score_file("source_file")
     expected = F.when(score, F.lit(SCORE_WIDTH)).otherwise(F.lit(ONTIME_WIDTH))
@@ -96,10 +94,19 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
         *[c for c in ("source_file", "line_number", "loaded_at") if c in lines.columns],
         "line", header.alias("_header"), (field_count("line") != expected).alias("_bad_width"),
         score.alias("_score"), F.inline(F.array(raw)))
-    converted = staged.select("*", *typed_fields(F.col("_score")))
+    return staged.select("*", *typed_fields(F.col("_score")))
+
+
+def parse_flight_lines(lines: DataFrame) -> DataFrame:
+    """Per line: ``source_file, line_number, status, reject_reason``, the typed
+    flight columns (null unless the line was converted) and ``line``.
+
+    ``status`` is ``header``, ``bad_width``, ``rejected`` (converted but not sound
+    under the standard rules) or ``accepted``.
+    """
     # Each step refers to the previous one's columns by name, so the long rule
     # chain is generated once rather than once per output column.
-    judged = validate_flights(converted, "standard", column="_reason")
+    judged = validate_flights(typed_lines(lines), "standard", column="_reason")
     status = (F.when(F.col("_header"), "header").when(F.col("_bad_width"), "bad_width")
               .when(F.col("_reason").isNotNull(), "rejected").otherwise("accepted"))
     rated = judged.select("*", status.alias("status"))

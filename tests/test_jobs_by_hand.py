@@ -15,8 +15,9 @@ from pyspark.sql import Row
 from skyfold.__main__ import main
 from skyfold.functions.clock import is_four_digits
 from skyfold.functions.numeric import format_report
-from skyfold.operators import baseball, connections, fares, graph, routing, text, user, weather
+from skyfold.operators import baseball, connections, fares, flight_rows, graph, routing, text, user, weather
 from skyfold.operators.validation import sound_flights
+from skyfold.plans import delay as delay_jobs
 from skyfold.plans import fares as fare_jobs
 from skyfold.plans import ingest
 from skyfold.sources import sinks
@@ -201,3 +202,72 @@ def test_home_runs_per_dollar(spark):
     players = spark.createDataFrame([("a", "Ann", "Ace"), ("b", "Bo", "Bat")], "player_id string, name_first string, name_last string")
     best = baseball.best_value_player(batting, salaries, players).collect()
     assert [tuple(r) for r in best] == [("a", "Ann", "Ace", 10)]
+
+
+def test_career_lines(spark):
+    """Tables don't multiply each other's rows; repeated salary rows count once; a player may have no records."""
+    players = spark.createDataFrame([("a", "Ann", "Ace"), ("b", None, "Bat")], "player_id string, name_first string, name_last string")
+    batting = spark.createDataFrame([("a", 2000, 1, 2, 10), ("a", 2000, 2, 3, None), ("a", 2001, None, None, 5), ("x", 2000, 9, 9, 9)],
+                                    "player_id string, year int, hr int, h int, ab int")
+    pitching = spark.createDataFrame([("a", 2001, 2, 27), ("a", 2002, None, 30)], "player_id string, year int, er int, ip_outs int")
+    salaries = spark.createDataFrame([("a", 2000, "T", 100), ("a", 2000, "T", 100), ("a", 2001, "T", 100)],
+                                     "player_id string, year int, team_id string, salary long")
+    hall = spark.createDataFrame([("a", "N"), ("a", "Y"), ("a", "N")], "player_id string, inducted string")
+    got = baseball.career_summary(players, batting, pitching, salaries, hall).orderBy("player_id").collect()
+    assert [tuple(r) for r in got] == [("a", "Ann Ace", 3, 3, 0.2, 2.0, 200, True), ("b", "Bat", 0, 0, None, None, 0, False)]
+
+
+def test_earliest_arrivals(spark):
+    """A longer trip may be earlier; a leg needs its gap; an improved arrival opens earlier legs."""
+    legs = [("s", "a", 100, 500), ("s", "b", 100, 150), ("b", "a", 180, 200), ("b", "c", 179, 190),
+            ("a", "d", 530, 600), ("a", "d", 230, 300), ("s", "e", 99, 110), ("d", "s", 400, 450), ("a", None, 600, 700)]
+    legs = spark.createDataFrame(legs, "origin string, dest string, leaves long, arrives long")
+    source = spark.createDataFrame([("s",)], "node string")
+    got = graph.earliest_arrivals(legs, source, start=100).collect()
+    assert {tuple(r) for r in got} == {("a", 200), ("b", 150), ("d", 300)}
+    assert graph.earliest_arrivals(legs.limit(0), source, start=100).count() == 0
+
+
+def test_latest_record_of_a_flight_wins(spark, tmp_path):
+    def line(file, number, loaded, **change):
+        return file, number, _line(None, _sound_row(**change)), datetime.datetime(2015, 1, loaded)
+
+    lines = [line("ontime_a", 2, 1, price=1.0), line("ontime_a", 3, 1, price=2.0), line("ontime_a_resend", 2, 1, price=3.0),
+             line("ontime_b", 2, 2, price=-1.0, origin_airport_id=-1), line("ontime_b", 3, 1, fl_num=11, price=4.0),
+             line("ontime_0", 2, 2, fl_num=11, price=5.0)]
+    lines = spark.createDataFrame(lines, "source_file string, line_number long, line string, loaded_at timestamp")
+    lines.write.parquet(str(tmp_path / "flight_lines.parquet"))
+    for _ in range(2):
+        got = ingest.latest_flight_records(spark, str(tmp_path), str(tmp_path / "out")).orderBy("fl_num").collect()
+        assert [(r.fl_num, r.source_file, r.line_number, r.price) for r in got] == [
+            (10, "ontime_a_resend", 2, 3.0), (11, "ontime_0", 2, 5.0)]
+    assert fare_jobs.carrier_mean_fare(spark, str(tmp_path / "out"), None).first()["mean_price"] == 4.0
+
+
+def test_delivered_files_are_scored_against_a_truth_file(spark, tmp_path):
+    """Short flights were late, long ones were not; the truth file knows one of three lines."""
+    history = [_sound_row(distance=d, arr_delay=a, fl_num=k) for k in range(40) for d, a in ((100, 20.0), (2000, -5.0))]
+    spark.createDataFrame([Row(**r) for r in history], FLIGHT_SCHEMA).write.parquet(str(tmp_path / "flights.parquet"))
+    flights = [_sound_row(fl_num=1, distance=100), _sound_row(fl_num=2, distance=2000), _sound_row(fl_num=None, distance=2000)]
+    lines = [("score_1", 1, '"ROW"'), *(("score_1", k, f"{k}," + _line(None, f)) for k, f in enumerate(flights, start=2)),
+             ("score_1", 5, "1,2"), ("ontime_1", 2, _line(None, flights[0]))]
+    lines = spark.createDataFrame(lines, "source_file string, line_number long, line string")
+    lines.write.parquet(str(tmp_path / "lines"))
+    (tmp_path / "truth.csv").write_text("1_2014-01-02_0800,TRUE\n1_2014-01-02_0800,FALSE\n9_2014-01-02_0800,FALSE\n")
+    out = tmp_path / "out"
+    got = delay_jobs.score_delivered_flights(spark, str(tmp_path), str(tmp_path / "lines"), str(tmp_path / "truth.csv"), str(out))
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [
+        ("score_1", 2, "1_2014-01-02_0800", True, True), ("score_1", 3, "2_2014-01-02_0800", False, None),
+        ("score_1", 4, None, False, None)]
+    written = [line for part in glob.glob(f"{out}/predictions/part-*") for line in open(part).read().splitlines()]
+    assert sorted(written) == ["\tFALSE", "1_2014-01-02_0800\tTRUE", "2_2014-01-02_0800\tFALSE"]
+    assert tuple(spark.read.parquet(f"{out}/accuracy").first()) == (1, 1.0)
+
+
+def test_punctuality(spark):
+    """A flown flight without a delay counts as a flight only; no arrivals give no share."""
+    rows = [("A", 0, 15.0), ("A", 0, -5.0), ("A", 0, None), ("A", 1, 99.0), ("B", 1, None)]
+    rows = [(c, 2015, 1, x, d) for c, x, d in rows]
+    rows = spark.createDataFrame(rows, "carrier string, year int, month int, cancelled int, arr_delay double")
+    got = flight_rows.punctuality(rows).orderBy("carrier").collect()
+    assert [tuple(r) for r in got] == [("A", 2015, 1, 4, 1, 1, 50.0, 5.0), ("B", 2015, 1, 1, 1, 0, None, None)]

@@ -69,15 +69,24 @@ class PieceTransducer:
         if settings["type"] != 2 or settings["name"] != b"identity" or settings["squeeze"]:
             raise ValueError("only byte-pair models with the identity normaliser are supported")
         self.prefix = _SPACE if settings["prefix"] else ""
-        self.longest: dict[str, int] = {}  # piece, by its first two characters
-        for piece in self.ids:
-            self.longest[piece[:2]] = max(self.longest.get(piece[:2], 1), len(piece))
         if any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids):
             raise ValueError("pieces that reach over the end of a word are not supported")
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.merge_scores = {p: self.scores[i] for p, i in self.ids.items() if len(p) > 1}
         self.halves = {p: self._halves(p) for p in self.ids}
+        self.arcs = {p: i for p, i in self.ids.items() if self.halves[p]}
+        self.texts = {i: p for p, i in self.arcs.items()}
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.bytes))]
+        self.judged: dict[int, bool] = {}  # pairs of pieces, by whether one may follow the other
+        lengths: dict[str, set[int]] = {}  # of the pieces that a text with this start may begin with
+        for piece in self.arcs:
+            if len(piece) > 1:
+                start = lengths.setdefault(piece[:3], {1})
+                start.add(len(piece))
+                if piece[:2] in self.arcs:
+                    start.add(2)
+        self.lengths = {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
 
     def _add_piece(self, piece: dict) -> None:
         text, kind, number = piece[1].decode(), piece.get(3, _NORMAL), len(self.bytes)
@@ -127,41 +136,52 @@ class PieceTransducer:
             else:
                 return True
 
-    def _shortest_path(self, word: str) -> list[str]:
-        """The pieces on the only path of finite weight, found depth first, longest arc first."""
-        path: list[str] = []
-        ids, halves, longest, at = self.ids, self.halves, self.longest, 0
-        length = longest.get(word[:2], 1)
+    def _arc(self, pair: int, last: int, piece: str) -> bool:
+        """Judge a new pair, ``piece`` after piece ``last``; most pairs come up again and again."""
+        if len(self.judged) > self.remembered:
+            self.judged.clear()
+        self.judged[pair] = self._finite(self.texts[last], piece)
+        return self.judged[pair]
+
+    def _word(self, word: str) -> bytes:
+        """The ids on the only path of finite weight, found depth first, longest arc first."""
+        path: list[int] = []   # ids; -1 for a character without a piece
+        taken: list[int] = []  # characters that each arc reads
+        arcs, lengths, judged, ids = self.arcs, self.lengths, self.judged, len(self.bytes)
+        at, last, below = 0, -1, len(word) + 1
         while at < len(word):
-            last = path[-1] if path and path[-1] in ids else None
-            while length:
+            for length in lengths.get(word[at:at + 3]) or lengths.get(word[at:at + 2], (1,)):
+                if length >= below:
+                    continue
                 piece = word[at:at + length]
-                if len(piece) == length and piece in ids:
-                    if halves[piece] and (last is None or self._finite(last, piece)):
+                number = arcs.get(piece, -1)
+                if number < 0:
+                    if length == 1:
                         break
-                elif length == 1:
+                elif last < 0:
+                    break
+                elif judged[pair] if (pair := last * ids + number) in judged else self._arc(pair, last, piece):
                     break
-                length -= 1
-            if length:
-                path.append(piece)
-                at += length
-                length = longest.get(word[at:at + 2], 1)
             else:  # a dead end: take the next shorter arc before it
-                length = len(path.pop()) - 1
-                at -= length + 1
-                while length == 0:
-                    length = len(path.pop()) - 1
-                    at -= length + 1
-        return path
-
-    def _word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self._shortest_path(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
+                path.pop()
+                below = taken.pop()
+                at -= below
+                last = path[-1] if path else -1
+                continue
+            path.append(number)
+            taken.append(length)
+            at, last, below = at + length, number, len(word) + 1
+        if -1 not in path:
+            return b"".join(map(self.packed.__getitem__, path))
+        out, at = [], 0
+        for number, length in zip(path, taken):
+            if number < 0:
+                spelled = word[at].encode("utf-8", "surrogatepass")
+                out += [self.packed[self.byte_ids[b] or self.unknown] for b in spelled]
             else:
-                ids += [self.byte_ids[b] or self.unknown for b in piece.encode("utf-8", "surrogatepass")]
-        return np.array(ids, dtype="<i4").tobytes()
+                out.append(self.packed[number])
+            at += length
+        return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers."""

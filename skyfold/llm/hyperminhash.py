@@ -4,17 +4,18 @@ A sketch has one register per hash function. It keeps the smallest hash in 16 bi
 of leading zeros and the ten bits that follow. Bands of registers bring likely pairs together.
 
 1. Documents with equal shingle sets become one text.
-2. Texts that share a band form a candidate group (connected components over the bands).
-3. Within a group, a text is compared with the others: first the registers give an estimate,
-   corrected for registers that agree by chance, then the full sets decide. Only links between
-   parts that aren't connected yet matter, so most texts of a group need no comparison.
+2. Among the texts that share a band, the registers give an estimate, corrected for registers
+   that agree by chance. Texts that look alike form a candidate group; a band in common is not
+   enough, as chance would chain most of a large corpus together.
+3. Within a group, the full sets decide.
 
-Groups too large for one task are cut into blocks, and every pair of blocks is compared.
+Only links between parts that aren't connected yet matter, so most texts need few comparisons.
+Bands and groups too large for one task are cut into blocks, and every pair of blocks is compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -95,43 +96,100 @@ def estimate(agreeing: np.ndarray, n: int, others: np.ndarray) -> np.ndarray:
     return (agreeing - chance) / (1 - chance)
 
 
-def linked_parts(sets: list[np.ndarray], similarity: int) -> np.ndarray:
-    """Component (a row number) of each non-empty set, linking sets that are similar enough.
+def joined_parts(registers: np.ndarray, size: np.ndarray, similarity: int, order: Iterable[int],
+                 confirm: Callable[[int, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
+    """Component (a row number) of each sketched set, linking sets that look similar enough.
 
-    A set is compared with all others unless it already belongs to the largest component: every
-    link that could still join two components has an end outside the largest one.
+    ``confirm(row, likely)`` can narrow the links of a row down. A row is compared with all
+    others unless it already belongs to the largest component: every link that could still join
+    two components has an end outside the largest one.
     """
+    part = np.arange(len(size))
+    slack = 5 * np.sqrt(similarity / 100 * (1 - similarity / 100) / REGISTERS)
+    for k, pivot in enumerate(order):
+        if k and part[pivot] == np.bincount(part).argmax():
+            continue
+        guess = estimate((registers == registers[pivot]).mean(axis=1), size[pivot], size)
+        linked = (guess >= similarity / 100 - slack) & (part != part[pivot])
+        if confirm and linked.any():
+            linked = confirm(pivot, linked)
+        if linked.any():
+            merged = np.isin(part, np.append(part[linked], part[pivot]))
+            part[merged] = part[merged].min()
+    return part
+
+
+def linked_parts(sets: list[np.ndarray], similarity: int) -> np.ndarray:
+    """Component (a row number) of each non-empty set, linking sets that are similar enough."""
     registers = np.stack([sketch(s) for s in sets])
     size = np.array([len(s) for s in sets])
     start = np.concatenate(([0], np.cumsum(size)[:-1]))
     values, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    part = np.arange(len(sets))
-    done = np.zeros(len(sets), dtype=bool)
     marked = np.zeros(len(values), dtype=bool)
-    slack = 5 * np.sqrt(similarity / 100 * (1 - similarity / 100) / REGISTERS)
-    # Texts made of common shingles first: one of them is most likely near all others.
-    for pivot in np.argsort(-np.add.reduceat(counts[codes], start) / size, kind="stable"):
-        largest = np.bincount(part).argmax()
-        if part[pivot] == largest and done.any():
-            continue
-        done[pivot] = True
-        guess = estimate((registers == registers[pivot]).mean(axis=1), size[pivot], size)
-        likely = (guess >= similarity / 100 - slack) & (part != part[pivot])
-        if not likely.any():
-            continue
+
+    def confirm(pivot: int, likely: np.ndarray) -> np.ndarray:
         own = codes[start[pivot]:start[pivot] + size[pivot]]
         marked[own] = True
         common = np.add.reduceat(marked[codes].astype(np.int64), start)
         marked[own] = False
-        linked = likely & (100 * common >= similarity * (size + size[pivot] - common))
-        merged = np.isin(part, np.append(part[linked], part[pivot]))
-        part[merged] = part[merged].min()
-    return part
+        return likely & (100 * common >= similarity * (size + size[pivot] - common))
+
+    # Texts made of common shingles first: one of them is most likely near all others.
+    order = np.argsort(-np.add.reduceat(counts[codes], start) / size, kind="stable")
+    return joined_parts(registers, size, similarity, order, confirm)
+
+
+def likely_links(texts: DataFrame, similarity: int, block_texts: int) -> DataFrame:
+    """Links ``signature, linked`` that join all texts which share a band and look alike.
+
+    ``texts`` holds ``signature, n, registers, bands``. Bands that bring the same texts together
+    are looked at once. A task holds two blocks of ``block_texts`` sketches at most.
+    """
+    posted = texts.select("signature", F.explode("bands").alias("band"))
+    same_texts = [F.bit_xor(F.xxhash64("signature", F.lit(k))).alias(f"texts{k}") for k in range(2)]
+    shared = (posted.groupBy("band").agg(F.count("*").alias("members"), *same_texts).filter("members > 1")
+              .groupBy("members", "texts0", "texts1").agg(F.min("band").alias("band"))
+              .select("band", F.ceil(F.col("members") / block_texts).alias("blocks")))
+    members = _in_block_pairs(posted.join(shared, "band"), "signature").select(
+        "signature", F.xxhash64("band", "a", "b").alias("bucket"))
+
+    def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None  # rows of the bucket that may go on in the next batch
+        for frame in frames:
+            frame = pd.concat([last, frame])
+            ends = frame["bucket"] == frame["bucket"].iloc[-1]
+            last = frame[ends]
+            yield linked(frame[~ends])
+        if last is not None:
+            yield linked(last)
+
+    def linked(frame: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(frame):
+            names, size = frame["signature"].to_numpy(), frame["n"].to_numpy()
+            registers = np.frombuffer(b"".join(frame["registers"]), dtype=np.uint16).reshape(-1, REGISTERS)
+            cuts = np.flatnonzero(np.diff(frame["bucket"].to_numpy())) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(frame)]):
+                part = joined_parts(registers[a:b], size[a:b], similarity, range(b - a))
+                found += [(names[a + k], names[a + p]) for k, p in enumerate(part) if k != p]
+        return pd.DataFrame(found, columns=["signature", "linked"])
+
+    return (members.join(texts.select("signature", "n", "registers"), "signature")
+            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInPandas(link, "signature binary, linked binary"))
+
+
+def _in_block_pairs(members: DataFrame, key: str) -> DataFrame:
+    """Deal rows to ``blocks`` blocks by ``key`` and repeat each for all pairs ``a, b`` of blocks it is in."""
+    own = F.pmod(F.xxhash64(key), F.col("blocks"))
+    return (members.withColumn("_own", own)
+            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumn("a", F.least("_own", "_other")).withColumn("b", F.greatest("_own", "_other")))
 
 
 def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: int = 80,
                     id_col: str = "doc_id", text_col: str = "text", block_texts: int = 4000,
-                    block_shingles: int = 1_500_000) -> DataFrame:
+                    block_shingles: int = 1_500_000, block_sketches: int = 20_000) -> DataFrame:
     """Component of every document under "shingle sets are at least ``similarity`` % alike".
 
     Returns ``id_col, n_shingles, component_id, kept`` for each row; ``component_id`` is the
@@ -146,28 +204,25 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: int = 80
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t.as_py(), shingle_size) for t in batch.column(1)]
+            registers = [sketch(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, sets), pa.int64()),
                  pa.array([_signature(s) if len(s) else None for s in sets], pa.binary()),
-                 pa.array([band_keys(sketch(s), rows) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                names=["id", "n", "signature", "bands"])
+                 pa.array([None if r is None else r.tobytes() for r in registers], pa.binary()),
+                 pa.array([None if r is None else band_keys(r, rows) for r in registers], pa.list_(pa.int64()))],
+                names=["id", "n", "signature", "registers", "bands"])
 
-    found = landed(docs.mapInArrow(sketches, f"id {id_type}, n long, signature binary, bands array<long>"), "sketches")
+    found = landed(docs.mapInArrow(
+        sketches, f"id {id_type}, n long, signature binary, registers binary, bands array<long>"), "sketches")
     texts = found.dropna(subset=["id", "signature"]).groupBy("signature").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"))
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "registers", "bands")))
     texts = landed(texts, "sketched-texts")
 
-    posted = texts.select("signature", F.explode("bands").alias("band"))
-    hubs = posted.groupBy("band").agg(F.min("signature").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    groups = components(posted.join(hubs, "band").select("signature", "hub"))
-
+    groups = components(likely_links(texts, similarity, block_sketches))
     members = texts.join(groups, F.col("signature") == F.col("node")).select("id", "n", "root")
     blocks = members.groupBy("root").agg(F.greatest(
         F.ceil(F.count("*") / block_texts), F.ceil(F.sum("n") / block_shingles)).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    members = (members.join(blocks, "root").withColumn("block", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-               .select("id", "root", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
+    members = _in_block_pairs(members.join(blocks, "root"), "id").select("id", "root", "a", "b")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         sets = {_signature(s): s for t in group["text"] if len(s := shingles(t, shingle_size))}
@@ -183,7 +238,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: int = 80
                 .select("signature", "component_id"))
     alone = texts.select("signature", F.col("id").alias("own_id")).join(smallest, "signature", "left")
     component = F.coalesce("component_id", "own_id", "id")
-    return (found.drop("bands").join(alone, "signature", "left")
+    return (found.drop("registers", "bands").join(alone, "signature", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
                     F.coalesce(F.col("id") == component, component.isNull()).alias("kept")))
 

@@ -90,12 +90,24 @@ def test_near_duplicates_in_chains_and_large_groups(spark, block_texts):
             words[at] = f"x{rng.integers(1000)}"
         docs.append((i, " ".join(words)))
     docs += [(1000 + i, " ".join(f"w{j}" for j in range(3 * i, 3 * i + 60))) for i in range(10)]
-    got = hyperminhash.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80, block_texts=block_texts)
+    got = hyperminhash.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80, block_texts=block_texts,
+                                       block_sketches=block_texts)
     want = brute_components(docs, 5, 80)
     assert len({c for _, c in want.values()}) > 3
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
 
 
+def test_texts_that_only_share_a_band_are_not_grouped(spark):
+    """Made-up sketches: a shares a band with b and with c, but only b looks like a."""
+    rng = np.random.default_rng(3)
+    a, other = rng.integers(0, 1 << 15, size=(2, hyperminhash.REGISTERS), dtype=np.uint16)
+    b, c = a.copy(), other.copy()
+    b[:20], c[:8] = other[:20], a[:8]
+    rows = [(name, 100, r.tobytes(), [1, 2]) for name, r in ((b"a", a), (b"b", b), (b"c", c))]
+    texts = spark.createDataFrame(rows, "signature binary, n long, registers binary, bands array<long>")
+    assert [{bytes(x) for x in r} for r in hyperminhash.likely_links(texts, 85, 100).collect()] == [{b"a", b"b"}]
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs, no_docs):
     rows = hyperminhash.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()

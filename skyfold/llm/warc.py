@@ -46,11 +46,12 @@ def url_key(url: Column) -> Column:
                     F.substring(bare, F.length(host) + 1, F.length(bare)))
 
 
-def write_archives(pages: DataFrame, folder: str, records_per_file: int = 20_000) -> None:
+def write_archives(pages: DataFrame, folder: str, records_per_file: int = 5_000) -> None:
     """Write ``page_id, url, captured_at, html`` as gzipped WARC files under ``folder``.
 
     A null page counts as empty. Of pages with equal payloads, the one with the smallest page_id
     is the response; of repeated rows with this page_id, one is. A null page_id comes last.
+    An archive is read back whole by one task, which ``records_per_file`` keeps in bounds.
     ``pages`` is read twice, so it has to be a stored table or come straight from one.
     """
     pages = pages.select("page_id", "url", "captured_at", F.coalesce("html", F.lit("")).alias("html"),

@@ -100,22 +100,29 @@ def joined_parts(registers: np.ndarray, size: np.ndarray, similarity: int, order
                  confirm: Callable[[int, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
     """Component (a row number) of each sketched set, linking sets that look similar enough.
 
-    ``confirm(row, likely)`` can narrow the links of a row down. A row is compared with all
-    others unless it already belongs to the largest component: every link that could still join
-    two components has an end outside the largest one.
+    ``confirm(row, likely)`` can narrow the links of a row down. Rows that belong to the largest
+    component are passed over, and taken up again if another one becomes the largest. In the end
+    all rows that were compared with no others are in one component, so no link between two
+    components is missed.
     """
     part = np.arange(len(size))
     slack = 5 * np.sqrt(similarity / 100 * (1 - similarity / 100) / REGISTERS)
-    for k, pivot in enumerate(order):
-        if k and part[pivot] == np.bincount(part).argmax():
-            continue
-        guess = estimate((registers == registers[pivot]).mean(axis=1), size[pivot], size)
-        linked = (guess >= similarity / 100 - slack) & (part != part[pivot])
-        if confirm and linked.any():
-            linked = confirm(pivot, linked)
-        if linked.any():
-            merged = np.isin(part, np.append(part[linked], part[pivot]))
-            part[merged] = part[merged].min()
+    waiting, largest = np.fromiter(order, dtype=np.int64), -1
+    while (part[waiting] != largest).any():
+        passed = []
+        for pivot in waiting:
+            if part[pivot] == largest:
+                passed.append(pivot)
+                continue
+            guess = estimate((registers == registers[pivot]).mean(axis=1), size[pivot], size)
+            linked = (guess >= similarity / 100 - slack) & (part != part[pivot])
+            if confirm and linked.any():
+                linked = confirm(pivot, linked)
+            if linked.any():
+                merged = np.isin(part, np.append(part[linked], part[pivot]))
+                part[merged] = part[merged].min()
+                largest = np.bincount(part).argmax()
+        waiting = np.array(passed, dtype=np.int64)
     return part
 
 

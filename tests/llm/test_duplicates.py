@@ -108,6 +108,29 @@ def test_texts_that_only_share_a_band_are_not_grouped(spark):
     assert [{bytes(x) for x in r} for r in hyperminhash.likely_links(texts, 85, 100).collect()] == [{b"a", b"b"}]
 
 
+def parts_of_links(n, links, order):
+    """What joined_parts makes of sketches that all look alike when only ``links`` are confirmed."""
+    linked = np.zeros((n, n), dtype=bool)
+    for a, b in links:
+        linked[a, b] = linked[b, a] = True
+    registers = np.zeros((n, hyperminhash.REGISTERS), dtype=np.uint16)
+    return hyperminhash.joined_parts(registers, np.full(n, 100), 80, order, lambda row, likely: likely & linked[row]).tolist()
+
+
+def test_links_count_whichever_component_is_the_largest():
+    a, u, v, b, w = range(5)
+    assert parts_of_links(5, [(a, u), (u, v), (v, b), (b, w)], [a, u, b, v, w]) == [0] * 5
+    rng = np.random.default_rng(9)
+    for _ in range(300):
+        n = int(rng.integers(1, 40))
+        links = rng.integers(0, n, size=(n, 2)).tolist()
+        want = list(range(n))
+        for _ in range(n):
+            for x, y in links:
+                want[x] = want[y] = min(want[x], want[y])
+        assert parts_of_links(n, links, rng.permutation(n)) == want
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs, no_docs):
     rows = hyperminhash.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()

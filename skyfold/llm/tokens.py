@@ -38,7 +38,6 @@ class ChunkEncoder:
 
     def __init__(self, tokenizer_json: str, remembered: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
         settings = json.loads(tokenizer_json)
@@ -50,6 +49,7 @@ class ChunkEncoder:
             return bytes(letters[c] for c in (token[:-len(suffix)] if end else token)) + _MARK.encode() * end
 
         special = {t["content"] for t in settings["added_tokens"]}
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         ids = {content(t): i for t, i in vocabulary.items() if t not in special}
         # Ranks are the order of merging: a word's last byte takes its mark before all else.
         merged = [content("".join(m) if isinstance(m, list) else m.replace(" ", "")) for m in settings["model"]["merges"]]
@@ -61,7 +61,13 @@ class ChunkEncoder:
         self.words = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
     def _learn(self, chunks: list[str]) -> None:
-        """Words end with a mark; a mark of its own ends a chunk."""
+        """Words end with a mark; a mark of its own ends a chunk.
+
+        Chunks that hold the string of a special token are left to the tokenizer, which gives that token's id.
+        """
+        own = {c: self._plain(c) for c in chunks if self.special.search(c)}
+        self.known.update(own)
+        chunks = [c for c in chunks if c not in own]
         for i in range(0, len(chunks), 5000):
             part = chunks[i:i + 5000]
             text = self.tokenizer.normalizer.normalize_str(" ".join(part))

@@ -25,13 +25,22 @@ def texts(documents):
 @pytest.mark.parametrize("remembered", [500_000, 50])
 def test_chunks_give_the_tokenizers_ids(texts, remembered):
     plain = Tokenizer.from_file(WORDS)
-    plain.encode_special_tokens = True
     with open(WORDS, encoding="utf-8") as f:
         got = ChunkEncoder(f.read(), remembered).encode(texts)
     for text, ids in zip(texts, got, strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text[:80]
 
 
+def test_strings_of_special_tokens_give_their_ids():
+    texts = ["a <|endoftext|> hi", "a<|endoftext|>hi it's", "<|startoftext|><|endoftext|>\u0338 É", "<|ENDOFTEXT|> <|endoftext |>",
+             "x\x1c<|endoftext|> y", "\t<|startoftext|>\n"]
+    plain = Tokenizer.from_file(WORDS)
+    with open(WORDS, encoding="utf-8") as f:
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in ChunkEncoder(f.read()).encode(texts)]
+    assert got[0] == [320, 49407, 1883]
+    assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_pieces_are_those_of_the_library(texts):
     plain = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     with open(PIECES, "rb") as f:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import grace_dedup, hyperminhash, jobs, secret_scan, toxicity
+from skyfold.llm import grace_dedup, hyperminhash, jobs, packing, secret_scan, toxicity
 from skyfold.llm.landing import landed
 from skyfold.sources.tables import read_table
 
@@ -41,8 +41,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return jobs.pack(docs)
+    """Build training sequences of all documents' tokens, each with the documents it holds."""
+    return packing.sequences(jobs.pack(docs))
 
 
 STAGES = [

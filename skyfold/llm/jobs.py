@@ -42,16 +42,15 @@ def capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place of every document's tokens in training sequences of 4096."""
-    return pack(read_table(spark, data_dir, "documents"))
+    """Place of every document's tokens in training sequences of 4096, and a checksum of the ids."""
+    return pack(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """Tokenise and pack ``docs``; the ids themselves are represented by their checksum."""
+    """Tokenise ``docs`` and give each piece, with its ids, a place in a training sequence."""
     pieces = packing.token_pieces(docs, _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS, END_ID)
-    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.assign_sequences(pieces, SEQUENCE_TOKENS).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return packing.assign_sequences(pieces, SEQUENCE_TOKENS)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,16 +142,22 @@ def assign_sequences(pieces: DataFrame, capacity: int, lane_rows: int = 250_000)
               .select("_lane", "length", (F.col("_rank") + F.col("k")).alias("_rank"),
                       (F.col("sequence_id") + F.col("k")).alias("sequence_id"), "offset"))
     order = Window.partitionBy("_lane", "length").orderBy("_row")
-    ranked = pieces.withColumn("_rank", F.row_number().over(order).cast("long") - 1)
-    return ranked.join(places, ["_lane", "length", "_rank"]).drop("_lane", "_rank", "_row")
+    # Ranks need no ids: those move once, dealt by row, however many pieces have one length.
+    ranked = pieces.select("_lane", "length", "_row", (F.row_number().over(order).cast("long") - 1).alias("_rank"))
+    placed = ranked.join(places, ["_lane", "length", "_rank"]).select("_row", "sequence_id", "offset")
+    return pieces.join(placed, "_row").drop("_lane", "_row")
 
 
-def sequences(placed: DataFrame) -> DataFrame:
-    """Build the training sequences: ``sequence_id``, ``ids`` (bytes) and ``length``.
+def sequences(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Build the training sequences: ``sequence_id``, ``ids`` (bytes), ``length`` and ``pieces``.
 
-    ``placed`` holds ``sequence_id, offset, length, ids``; a sequence has at most ``capacity``
-    ids, so a group stays small.
+    ``placed`` holds ``id_col, piece, start, length, ids, sequence_id, offset``; a sequence has at
+    most ``capacity`` ids, so a group stays small. ``pieces`` tells, in order, which part of which
+    document lies at which offset.
     """
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(parts, F.lit(b""), lambda a, x: F.concat(a, x["ids"]))
-    return placed.groupBy("sequence_id").agg(joined.alias("ids"), F.sum("length").alias("length"))
+    about = ["offset", "length", id_col, "piece", "start"]
+    parts = F.array_sort(F.collect_list(F.struct(*about, "ids")))
+    joined = F.aggregate("parts", F.lit(b""), lambda a, x: F.concat(a, x["ids"]))
+    pieces = F.transform("parts", lambda x: F.struct(*(x[c].alias(c) for c in about)))
+    return (placed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))
+            .select("sequence_id", joined.alias("ids"), "length", pieces.alias("pieces")))

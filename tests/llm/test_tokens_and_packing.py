@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skyfold.llm import jobs, packing, piece_transducer
 from skyfold.llm.tokens import ChunkEncoder
 from tests.llm.conftest import ODD_TEXTS
@@ -108,6 +109,20 @@ def test_sequences_hold_the_ids_of_their_pieces(odd_docs):
     assert got == pieces
 
 
+def test_the_corpus_ends_as_training_sequences(spark, small_dir, documents):
+    rows = corpus_pipeline.pack_sequences(spark, documents, small_dir).collect()
+    found = defaultdict(dict)
+    for r in rows:
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(ids) == r.length == sum(p.length for p in r.pieces) <= 4096
+        for p in r.pieces:
+            found[p.doc_id][p.start] = ids[p.offset:p.offset + p.length]
+    plain = Tokenizer.from_file(WORDS)
+    want = {r.doc_id: [*plain.encode(r.text or "", add_special_tokens=False).ids, 1]
+            for r in documents.select("doc_id", "text").collect()}
+    assert {i: [t for _, ids in sorted(parts.items()) for t in ids] for i, parts in found.items()} == want
+
+
 def test_rounds_place_every_document():
     rng = np.random.default_rng(4)
     for _ in range(20):

@@ -27,9 +27,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80 % of common five-word shingles."""
-    dropped = hyperminhash.near_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group linked by 80 % of common five-word shingles.
+
+    An id may occur with several texts, so a row is known by its id and text. The row with the
+    smallest id stays, one without an id only if no other row of its group has one.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"),
+                   F.sha2(F.col("text").cast("binary"), 256).alias("text"))
+    rows = docs.select(key.alias("row"), "text")
+    dropped = hyperminhash.near_duplicates(rows, id_col="row").filter("NOT kept").select("row")
+    return docs.join(dropped, key.eqNullSafe(dropped["row"]), "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -237,7 +237,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: int = 80
         part = linked_parts([sets[n] for n in names], similarity)
         return pd.DataFrame({"signature": names, "linked": [names[p] for p in part]})
 
-    links = (docs.join(members, "id").groupBy("root", "a", "b")
+    links = (docs.join(members, "id").select("text", "root", "a", "b").groupBy("root", "a", "b")
              .applyInPandas(link, "signature binary, linked binary"))
     parts = components(links)
     smallest = texts.join(parts, F.col("signature") == F.col("node")).select("signature", "root", "id")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skyfold.llm import grace_dedup, hyperminhash, jobs
 from skyfold.llm.components import components
 
@@ -140,6 +141,21 @@ def test_near_duplicates_of_odd_rows(spark, odd_docs, no_docs):
     assert hyperminhash.near_duplicates(no_docs).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    """Made-up texts: ids 2 and 5 occur with several texts, and only near copies may go."""
+    words = [" ".join(f"{c}{i}" for i in range(60)) for c in "abcd"]
+    rows = [(1, words[0]), (2, words[0] + " end"), (2, words[1]), (5, words[2]), (5, words[2].upper()), (None, words[1] + " end"),
+            (None, words[3]), (7, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("own"))
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    kept = [(r.doc_id, r.text) for r in got.collect()]
+    fives = [r for r in kept if r[0] == 5]
+    assert len(fives) == 1 and fives[0] in rows
+    assert {r for r in kept if r[0] != 5} == {(1, words[0]), (2, words[1]), (None, words[3]), (7, None), (7, "")}
+    assert len(kept) == 6
+
+
 def test_estimate_is_near_the_similarity():
     rng = np.random.default_rng(1)
     a = rng.integers(0, 1 << 63, size=1000, dtype=np.uint64)

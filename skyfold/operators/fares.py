@@ -140,3 +140,20 @@ def fare_statistics(sound: DataFrame, active_year: int | None = 2015) -> DataFra
     return carrier_price_medians(sound, active_year).select(
         "carrier", "n", F.col("mean").alias("mean_price"), F.col("median").alias("median_price"),
         F.col("fast_median").alias("fast_median_price"))
+
+
+def route_adjusted(flights: DataFrame) -> DataFrame:
+    """``carrier, year, n, mean_price, market_price, premium``: each carrier's mean fare beside the
+    mean fare of all carriers on the routes it flew that year.
+
+    Rows with a null year cover all years of a carrier. Fares are summed per carrier, route and
+    year before anything else, so a route's market is a window over its few carriers.
+    """
+    routes = flights.groupBy("carrier", "year", "origin", "dest").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("total"))
+    route = Window.partitionBy("year", "origin", "dest")
+    market = F.sum("total").over(route) / F.sum("n").over(route) * F.col("n")
+    n = F.sum("n")
+    return (routes.withColumn("market", market).groupingSets([["carrier", "year"], ["carrier"]], "carrier", "year")
+            .agg(n.alias("n"), (F.sum("total") / n).alias("mean_price"), (F.sum("market") / n).alias("market_price"),
+                 (F.sum(F.col("total") - F.col("market")) / n).alias("premium")))

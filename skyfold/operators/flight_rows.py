@@ -26,6 +26,11 @@ def with_clock_minutes(flights: DataFrame) -> DataFrame:
     )
 
 
+def zone_minutes() -> F.Column:
+    """dest's clock minus origin's, from the ``tz_offset`` of a schedule that may pass midnight."""
+    return F.when(F.col("tz_offset") > 720, F.col("tz_offset") - 1440).otherwise(F.col("tz_offset"))
+
+
 def with_timeline(flights: DataFrame) -> DataFrame:
     """Add ``epoch_day, sched_dep_at, sched_arr_at``: minutes since the epoch, both
     times tied to the flight's own date."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions.clock import epoch_day
-from skyfold.operators.flight_rows import with_clock_minutes
+from skyfold.operators.flight_rows import with_clock_minutes, zone_minutes
 from skyfold.session import cut_lineage
 
 
@@ -55,10 +55,9 @@ def bfs_distances(edges: DataFrame, source: DataFrame, target: str | None = None
 def scheduled_legs(flights: DataFrame) -> DataFrame:
     """``origin, dest, leaves, arrives`` per flight: scheduled minutes since the epoch, each in
     the local time of its airport."""
-    zone = F.when(F.col("tz_offset") > 720, F.col("tz_offset") - 1440).otherwise(F.col("tz_offset"))
     leaves = epoch_day("fl_date").cast("long") * 1440 + F.col("crs_dep_min")
     return with_clock_minutes(flights).select(
-        "origin", "dest", leaves.alias("leaves"), (leaves + F.col("crs_elapsed") + zone).alias("arrives"))
+        "origin", "dest", leaves.alias("leaves"), (leaves + F.col("crs_elapsed") + zone_minutes()).alias("arrives"))
 
 
 def earliest_arrivals(legs: DataFrame, source: DataFrame, start: int, min_gap: int = 30) -> DataFrame:

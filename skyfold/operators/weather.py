@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyfold.functions.clock import clock_number
+from skyfold.functions.clock import MINUTES_PER_DAY, clock_minutes, clock_number, on_timeline
+from skyfold.operators.baseball import most_frequent
 from skyfold.operators.ranks import value_counts, with_running_counts
+from skyfold.operators.running import running
+from skyfold.session import stored
 
 DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\z"
 _NO_HOUR = 100  # after every real hour
@@ -119,3 +122,30 @@ def daily_extremes(obs: DataFrame) -> DataFrame:
     return (obs.withColumn("hour", hour).groupBy("wban", "obs_date").agg(low.alias("low"), high.alias("high"))
             .select("wban", "obs_date", F.col("low.value").alias("min_value"), seen("low").alias("min_hour"),
                     (-F.col("high.value")).alias("max_value"), seen("high").alias("max_hour")))
+
+
+def observed_at() -> Column:
+    """Minutes since the epoch of a clean observation, null if its time is no ``hhmm`` text."""
+    return on_timeline(F.unix_date("obs_date"), clock_minutes("obs_time"))
+
+
+def beside_reference(obs: DataFrame, reference: str | None = None) -> DataFrame:
+    """Each clean observation of the other stations beside the ``reference`` station's latest one.
+
+    Adds ``ref_value``, ``age_minutes`` and ``difference``, null if the reference station has no
+    observation that early; of several at one minute, its greatest value counts. Without a
+    ``reference`` the station with most observations is taken. Observations without a usable time
+    are left out. The reference's state is worked out once per minute at which anything was
+    observed, so the observations meet a table that doesn't grow with their number.
+    """
+    timed = stored(obs.withColumn("at", observed_at()).dropna(subset=["at"]), "timed-observations")
+    if reference is None:
+        busiest = most_frequent(timed, "wban").first()
+        reference = busiest["wban"] if busiest else ""
+    own = F.col("wban") == reference
+    minutes = stored(timed.groupBy("at").agg(F.max(F.when(own, F.struct("at", "value"))).alias("seen")), "observed-minutes")
+    latest = running(minutes, [], F.floor(F.col("at") / MINUTES_PER_DAY), ["at"], {"latest": ("max", "seen")})
+    return (timed.filter(~own).join(latest.select("at", "latest"), "at")
+            .select("wban", "obs_date", "obs_time", "value", F.col("latest.value").alias("ref_value"),
+                    (F.col("at") - F.col("latest.at")).alias("age_minutes"),
+                    (F.col("value") - F.col("latest.value")).alias("difference")))

@@ -322,3 +322,19 @@ SELECT a.*, b.mean_price AS prior_mean_price, a.mean_price - b.mean_price AS cha
 FROM m a LEFT JOIN m b ON a.carrier = b.carrier AND a.origin = b.origin AND a.dest = b.dest
                       AND a.quarter = b.quarter AND a.year = b.year + 1
 """
+
+
+def route_adjusted_fares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which carrier is cheap for what it flies: mean fares against those of all carriers on the
+    same routes, per year and over all years."""
+    fares_by_route = fares.route_adjusted(sound(spark, data_dir))
+    return _land(spark, fares_by_route, run_dir(spark, "route_adjusted_fares", out_dir), fares_by_route.schema)
+
+
+ROUTE_ADJUSTED_FARES_SQL = f"""
+WITH s AS ({SOUND_FLIGHTS_SQL}),
+m AS (SELECT carrier, year, price, avg(price) OVER (PARTITION BY year, origin, dest) AS market FROM s)
+SELECT carrier, year, CAST(count(*) AS BIGINT) AS n, avg(price) AS mean_price, avg(market) AS market_price,
+       avg(price - market) AS premium
+FROM m GROUP BY GROUPING SETS ((carrier, year), (carrier))
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfold.operators import weather
+from skyfold.plans.flight_sql import clock_sql
 from skyfold.session import run_dir
 from skyfold.sources.tables import read_table
 
@@ -107,3 +108,25 @@ SELECT wban, obs_date, lo AS min_value, min(hour) FILTER (value = lo) AS min_hou
        hi AS max_value, min(hour) FILTER (value = hi) AS max_hour
 FROM c JOIN d USING (wban, obs_date) GROUP BY wban, obs_date, lo, hi
 """
+
+
+def weather_station_comparison(spark: SparkSession, data_dir: str, measure: str = "dry_bulb_temp",
+                               reference: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Every other station's readings beside the latest reading of a reference station."""
+    compared = weather.beside_reference(_clean(spark, data_dir, measure), reference)
+    path = run_dir(spark, "weather_station_comparison", out_dir)
+    compared.write.mode("overwrite").parquet(path)
+    return spark.read.schema(compared.schema).parquet(path)
+
+
+WEATHER_STATION_COMPARISON_SQL = f"""
+WITH c AS (SELECT *, date_diff('day', DATE '1970-01-01', obs_date) * 1440 + {clock_sql('obs_time')} AS minute
+           FROM ({WEATHER_CLEAN_SQL}) o),
+timed AS (SELECT * FROM c WHERE minute IS NOT NULL),
+ref AS (SELECT minute, max(value) AS value FROM timed
+        WHERE wban = (SELECT wban FROM timed GROUP BY wban ORDER BY count(*) DESC, wban LIMIT 1) GROUP BY minute)
+SELECT t.wban, t.obs_date, t.obs_time, t.value, r.value AS ref_value, CAST(t.minute - r.minute AS BIGINT) AS age_minutes,
+       t.value - r.value AS difference
+FROM timed t ASOF LEFT JOIN ref r ON t.minute >= r.minute
+WHERE t.wban <> (SELECT wban FROM timed GROUP BY wban ORDER BY count(*) DESC, wban LIMIT 1)
+"""

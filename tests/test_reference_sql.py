@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import assert_same_rows, duck_for
 
 MODULES = ["fares", "connections", "text", "baseball", "weather", "graph", "delay", "regression",
-           "routing", "user", "punctuality"]
+           "routing", "user", "punctuality", "aircraft", "search"]
 
 
 def _cases():

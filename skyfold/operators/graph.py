@@ -9,12 +9,12 @@ back a row count per level.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.functions.clock import epoch_day
 from skyfold.operators.flight_rows import with_clock_minutes, zone_minutes
-from skyfold.session import cut_lineage
+from skyfold.session import cut_lineage, stored
 
 
 def route_edges(flights: DataFrame) -> DataFrame:
@@ -85,19 +85,46 @@ def earliest_arrivals(legs: DataFrame, source: DataFrame, start: int, min_gap: i
 
 def shortest_path(reached: DataFrame, source: str, target: str) -> DataFrame:
     """``step, node`` from ``source`` (step 0) to ``target`` following ``prev``;
-    no rows when the target was not reached."""
-    spark = reached.sparkSession
-    hops = []
-    node = target
-    row = reached.filter(F.col("node") == node).select("dist", "prev").first()
-    if row is None:
-        return spark.createDataFrame([], "step int, node string")
-    dist = row["dist"]
-    while row is not None:
-        hops.append((row["dist"], node))
-        if row["prev"] is None:
-            break
-        node = row["prev"]
-        row = reached.filter(F.col("node") == node).select("dist", "prev").first()
-    assert hops[-1] == (0, source) and len(hops) == dist + 1
-    return spark.createDataFrame(hops, "step int, node string")
+    no rows when the target was not reached.
+
+    One recursive query walks back from the target, however long the path is.
+    """
+    return reached.sparkSession.sql("""
+        WITH RECURSIVE path(step, node, prev) MAX RECURSION LEVEL 1000000 AS (
+          SELECT dist, node, prev FROM {reached} WHERE node = :target
+          UNION ALL
+          SELECT r.dist, r.node, r.prev FROM path JOIN {reached} r ON r.node = path.prev)
+        SELECT step, node FROM path""", args={"target": target}, reached=reached)
+
+
+def importance(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, steps: int = 5) -> DataFrame:
+    """``node, importance`` for every end of the weighted ``edges`` (``src, dst, w``), no end being null.
+
+    The share of time that a walk spends at each node: with probability ``damping`` it follows an
+    edge, chosen by weight, else it goes on anywhere, as it does from a node without edges.
+    "Anywhere" is a node of its own, null, with edges from and to all others; its share is taken
+    off at the end. Shares are passed on, ``steps`` times between stored tables of one row per
+    node, until what still moves can't change any by more than ``tolerance`` of its value.
+    """
+    nodes = stored(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), "nodes")
+    n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("importance", F.lit(0.0))
+    followed = edges.withColumn("part", damping * F.col("w") / F.sum("w").over(Window.partitionBy("src")))
+    left = nodes.join(edges.select(F.col("src").alias("node"), F.lit(1 - damping).alias("rest")).distinct(), "node", "left")
+    anywhere = F.lit(None).cast(nodes.schema["node"].dataType)
+    ways = stored(followed.select("src", "dst", "part")
+                  .unionByName(left.select(F.col("node").alias("src"), anywhere.alias("dst"), F.coalesce("rest", F.lit(1.0)).alias("part")))
+                  .unionByName(nodes.select(anywhere.alias("src"), F.col("node").alias("dst"), F.lit(1 / n).alias("part"))), "ways")
+    shares, moving, kept = stored(nodes.withColumn("share", F.lit(1 / n)), "shares"), 1.0, damping ** steps
+    while moving * kept / (1 - kept) > tolerance * (1 - damping) / n:
+        passed = shares
+        for _ in range(steps):
+            passed = (passed.join(ways, F.col("node").eqNullSafe(F.col("src"))).groupBy(F.col("dst").alias("node"))
+                      .agg(F.sum(F.col("share") * F.col("part")).alias("share")))
+        passed = stored(passed, "shares")
+        change = passed.dropna().join(shares.withColumnRenamed("share", "before"), "node")
+        moving = change.agg(F.sum(F.abs(F.col("share") - F.col("before")))).first()[0]
+        shares = passed
+    total = shares.dropna().agg(F.sum("share")).first()[0]
+    return shares.dropna().select("node", (F.col("share") / total).alias("importance"))

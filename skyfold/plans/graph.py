@@ -117,3 +117,15 @@ trip(airport, ready) AS (
 SELECT airport, CAST(min(ready) - 30 AS BIGINT) AS arrives_at FROM trip
 WHERE airport NOT IN (SELECT airport FROM src) GROUP BY airport
 """
+
+
+def airport_importance(spark: SparkSession, data_dir: str, damping: float = 0.85,
+                       out_dir: str | None = None) -> DataFrame:
+    """Airports by their importance in the route network, where flights from important airports
+    count for more."""
+    path = run_dir(spark, "airport_importance", out_dir)
+    named = _flights(spark, data_dir).filter((F.length("origin") > 0) & (F.length("dest") > 0))
+    edges = named.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(F.count("*").alias("w"))
+    ranked = graph.importance(edges, damping).withColumnRenamed("node", "airport")
+    write_delimited(ranked, path)
+    return ranked

@@ -17,11 +17,13 @@ job), lands nothing twice.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from skyfold.session import run_dir
-from skyfold.sources.flight_lines import FLIGHT_FIELDS, parse_flight_lines
+from skyfold.operators.running import running
+from skyfold.session import run_dir, stored
+from skyfold.sources.flight_lines import FLIGHT_FIELDS, FLIGHT_SCHEMA, parse_flight_lines
 from skyfold.sources.tables import read_table, table_path
 
 FLIGHT_IDENTITY = ["carrier", "fl_date", "fl_num", "origin", "dest", "crs_dep_time"]
@@ -51,9 +53,9 @@ def write_records(lines: DataFrame, out_dir: str, batch: int | None = None) -> N
      .partitionBy(*parts).parquet(f"{out_dir}/records"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as problem:
         if problem.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -114,3 +116,95 @@ def latest_records(accepted: DataFrame) -> DataFrame:
     last = F.max(F.struct("loaded_at", "source_file", "line_number", *rest)).alias("last")
     return accepted.groupBy(*FLIGHT_IDENTITY).agg(last).select(*FLIGHT_IDENTITY, "last.*").select(
         *names, "source_file", "line_number")
+
+
+_ARRIVAL = ["loaded_at", "source_file", "line_number"]
+_BY_MONTH = StructType([*FLIGHT_SCHEMA, StructField("flight_month", StringType())])
+_MERGED = "source_file string, n_new long, n_changed long, n_unchanged long, run int"
+
+
+def merge_delivered_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the current flight table in ``out_dir`` up to date with the files delivered since the
+    last run; returns what each file added, corrected and merely repeated, over all runs."""
+    path = run_dir(spark, "merge_delivered_flights", out_dir)
+    return merge_files(spark, read_table(spark, data_dir, "flight_lines"), path)
+
+
+def merge_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Apply the files of ``lines`` that were not applied yet, in order of their arrival.
+
+    ``out_dir`` holds the current table ``flights.parquet``, split by month of the flight date, and
+    ``merges/run=<n>``, which counts what the lines of each file did. A run first writes the
+    months it changes and its counts aside, to ``changes/run=<n>``, then puts them in place. If it
+    stops in between, the next run completes it first, so no file counts twice. Months that got
+    nothing new or changed stay as they are.
+    """
+    merged = _read_or_none(spark, f"{out_dir}/merges", _MERGED)
+    run = 0 if merged is None else (merged.agg(F.max("run")).first()[0] or 0) + 1
+    if _put_in_place(spark, out_dir, run):
+        return merge_files(spark, lines, out_dir)
+    todo = lines if merged is None else lines.join(merged.select("source_file"), "source_file", "left_anti")
+    if not todo.isEmpty():
+        _prepare_merge(spark, todo, out_dir, run)
+        _put_in_place(spark, out_dir, run)
+    merged = _read_or_none(spark, f"{out_dir}/merges", _MERGED)
+    if merged is None:
+        merged = spark.createDataFrame([], _MERGED)
+    return merged.filter("n_new + n_changed + n_unchanged > 0").drop("run")
+
+
+def _prepare_merge(spark: SparkSession, todo: DataFrame, out_dir: str, run: int) -> None:
+    month = F.substring("fl_date", 1, 7).alias("flight_month")
+    accepted = parse_flight_lines(todo).filter(F.col("status") == "accepted")
+    accepted = stored(accepted.select(*_ARRIVAL, *FLIGHT_SCHEMA.names, month), "accepted-lines")
+    current = _read_or_none(spark, table_path(out_dir, "flights"), _BY_MONTH)
+    if current is not None:
+        current = current.filter(_in_months(accepted))
+        accepted = accepted.unionByName(current, allowMissingColumns=True)
+    judged = stored(judge_lines(accepted), "judged-lines")
+    fresh = _in_months(judged.filter("change <> 'unchanged'"))
+    (latest_records(accepted.filter(fresh)).select(*FLIGHT_SCHEMA.names, month)
+     .hint("rebalance", "flight_month").write.mode("overwrite").partitionBy("flight_month")
+     .parquet(f"{out_dir}/changes/run={run}/flights"))
+    count = {f"n_{kind}": F.count_if(F.col("change") == kind) for kind in ("new", "changed", "unchanged")}
+    # Files without accepted lines count as applied, too.
+    (todo.select("source_file").distinct().join(judged, "source_file", "left").groupBy("source_file")
+     .agg(*(c.alias(name) for name, c in count.items()))
+     .write.mode("overwrite").parquet(f"{out_dir}/changes/run={run}/counts"))
+
+
+def _in_months(rows: DataFrame) -> Column:
+    """Whether ``flight_month`` is one that occurs in ``rows``: as few values as there are months."""
+    months = [r[0] for r in rows.select("flight_month").distinct().collect()]
+    return F.coalesce(F.col("flight_month").isin(months), F.lit(None in months))
+
+
+def _put_in_place(spark: SparkSession, out_dir: str, run: int) -> bool:
+    """Complete the prepared run ``run``, if there is one. Doing so again changes nothing."""
+    counts = _read_or_none(spark, f"{out_dir}/changes/run={run}/counts")
+    if counts is None:
+        return False
+    months = _read_or_none(spark, f"{out_dir}/changes/run={run}/flights", _BY_MONTH)
+    (months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("flight_month")
+     .parquet(table_path(out_dir, "flights")))
+    counts.write.mode("overwrite").parquet(f"{out_dir}/merges/run={run}")
+    return True
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """``source_file, flight_month, change`` per line: ``new``, ``changed`` or ``unchanged`` against
+    the last line before it that holds the same flight.
+
+    Rows without an arrival are those of the current table; they come first and get no row.
+    """
+    names = FLIGHT_SCHEMA.names
+    # Hashes skip nulls, so where those are is hashed as well.
+    content = [F.xxhash64(F.lit(k), *names, *(F.isnull(c) for c in names)) for k in range(2)]
+    rows = stored(lines.select(*_ARRIVAL, "flight_month", F.struct(*FLIGHT_IDENTITY).alias("flight"),
+                               F.struct(*_ARRIVAL, *(c.alias(f"h{k}") for k, c in enumerate(content))).alias("seen")), "seen-lines")
+    # A flight that is resent very often is followed in blocks of the lines of one file.
+    block = F.struct("loaded_at", "source_file", F.floor(F.col("line_number") / 10_000).alias("part"))
+    placed = running(rows, ["flight"], block, _ARRIVAL, {"last": ("max", "seen")}, before=True)
+    same = (F.col("last.h0") == F.col("seen.h0")) & (F.col("last.h1") == F.col("seen.h1"))
+    return placed.dropna(subset=["source_file"]).select(
+        "source_file", "flight_month", F.when(F.col("last").isNull(), "new").when(same, "unchanged").otherwise("changed").alias("change"))

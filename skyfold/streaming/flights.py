@@ -9,6 +9,7 @@ flight files.
 * :func:`start_missed_connections` lands connection legs per batch and pairs the
   new legs with all earlier ones (and each other), adding per-batch count deltas;
   the result is the sum of the deltas.
+* :func:`start_overdue_files` watches for months whose file does not arrive in time.
 """
 
 from __future__ import annotations
@@ -94,28 +95,26 @@ def start_missed_connections(spark: SparkSession, landing_dir: str, out_dir: str
     every pair with at least one leg from ``b`` (the other from an earlier batch
     or from ``b``) to ``deltas/batch=b``. Both are overwritten if the batch is
     replayed, and earlier batches are read by batch number, so a replay sees the
-    same legs. Earlier legs are read only for the months the new legs touch
-    (and the month after, for overnight pairs), through partition pruning.
+    same legs. Of the earlier legs, only the days that the new ones can connect to are
+    read: each month's file is ordered by day, so its other pages are passed over.
     """
     def count_new_pairs(batch: DataFrame, batch_id: int) -> None:
         flights = _landed_batch(spark, batch, f"{out_dir}/lines/batch={batch_id}")
         legs_new = conn.connection_legs(sound_flights(flights, "connections"))
         legs_new = legs_new.withColumn("month_key", F.substring("fl_date", 1, 7))
-        (legs_new.write.mode("overwrite").partitionBy("month_key")
+        (legs_new.sortWithinPartitions("month_key", "fl_date").write.mode("overwrite").partitionBy("month_key")
          .parquet(f"{out_dir}/legs/batch={batch_id}"))
         # The schema is given, since a batch without usable flights writes no file.
         new = spark.read.schema(legs_new.schema).parquet(f"{out_dir}/legs/batch={batch_id}")
-        months = [r["month_key"] for r in new.select("month_key").distinct().collect()]
+        # A connection spans midnight at most once, so the legs meet those of neighbouring days.
+        near = F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda k: F.date_add("fl_date", k)))
+        days = sorted(r["day"].isoformat() for r in new.select("fl_date").distinct().select(near.alias("day")).distinct().collect())
         old = None
-        if batch_id > 0 and months:
-            wanted = set()
-            for m in months:
-                y, mo = int(m[:4]), int(m[5:7])
-                wanted.update({m, f"{y + (mo == 12):04d}-{mo % 12 + 1:02d}",
-                               f"{y - (mo == 1):04d}-{(mo - 2) % 12 + 1:02d}"})
+        if batch_id > 0 and days:
             stored = StructType([*legs_new.schema, StructField("batch", IntegerType())])
             old = (spark.read.schema(stored).parquet(f"{out_dir}/legs")
-                   .filter((F.col("batch") < batch_id) & F.col("month_key").isin(sorted(wanted)))
+                   .filter((F.col("batch") < batch_id) & F.col("month_key").isin(sorted({d[:7] for d in days}))
+                           & F.col("fl_date").isin(days))
                    .drop("batch"))
         first_new = conn.leg_pairs(conn.first_legs(new), conn.second_legs(new))
         parts = [first_new]
@@ -143,3 +142,57 @@ def missed_connection_totals(spark: SparkSession, out_dir: str) -> DataFrame:
                  F.sum("missed").cast("bigint").alias("missed"))
             .filter(F.col("connections") > 0)
             .withColumn("missed_pct", F.col("missed") * 100.0 / F.col("connections")))
+
+
+def start_overdue_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                        first_month: str = "2009-01", due_day: int = 7, files_per_batch: int = 16,
+                        once: bool = True) -> StreamingQuery:
+    """Raise an alert for every month whose flight file is not there on day ``due_day`` of the next.
+
+    The streaming state holds when each month's first file came and how far time has got, the
+    latest ``loaded_at`` of any file. The clock thus moves on with every file, and an alert doesn't
+    wait for the missing one. Batch ``b`` writes the alerts it raises to ``alerts/batch=b``, which a
+    replay overwrites, and the present state of all alerts to ``overdue``.
+    """
+    named = F.regexp_extract("source_file", "^ontime_([0-9]{4}_[0-9]{2})_", 1)
+    lines = arriving_lines(spark, landing_dir, files_per_batch)
+    arrivals = lines.groupBy(named.alias("name")).agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        # One row per month so far; kept as the alerts and their state both come from it.
+        batch.write.mode("overwrite").parquet(f"{out_dir}/arrivals/batch={batch_id}")
+        came = spark.read.schema(batch.schema).parquet(f"{out_dir}/arrivals/batch={batch_id}")
+        overdue = overdue_months(came, first_month, due_day)
+        if batch_id:
+            raised = spark.read.schema("month date, batch int").parquet(f"{out_dir}/alerts").filter(F.col("batch") < batch_id)
+            fresh = overdue.join(raised, "month", "left_anti")
+        else:
+            fresh = overdue
+        fresh.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
+        overdue.write.mode("overwrite").parquet(f"{out_dir}/overdue")
+
+    return _run(arrivals.writeStream.outputMode("complete").foreachBatch(alert), checkpoint_dir, once)
+
+
+def overdue_months(arrivals: DataFrame, first_month: str, due_day: int) -> DataFrame:
+    """``month, due_date, arrived_date`` of months that were due before today and had no file by then.
+
+    ``arrivals`` has ``name`` (``yyyy_mm``, or empty for files that deliver no month), ``first`` and
+    ``last`` arrival. Today is the latest arrival of all.
+    """
+    today = arrivals.agg(F.max("last").cast("date").alias("today"))
+    due = F.date_add(F.add_months("month", 1), due_day - 1)
+    first = F.to_date(F.lit(f"{first_month}-01"))
+    expected = (today.filter(F.col("today") >= first)
+                .select("today", F.explode(F.sequence(first, F.col("today"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+                .withColumn("due_date", due).filter(F.col("today") > F.col("due_date")))
+    came = arrivals.select(F.try_to_timestamp("name", F.lit("yyyy_MM")).cast("date").alias("month"),
+                           F.col("first").cast("date").alias("arrived_date")).dropna()
+    return (expected.join(came, "month", "left").filter("arrived_date IS NULL OR arrived_date > due_date")
+            .select("month", "due_date", "arrived_date"))
+
+
+def overdue_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts so far: ``year, month, due_date`` and when the file came after all, if it did."""
+    return spark.read.parquet(f"{out_dir}/overdue").select(
+        F.year("month").alias("year"), F.month("month").alias("month"), "due_date", "arrived_date")

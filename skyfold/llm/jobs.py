@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import (grace_dedup, hyperminhash, language_id, packing, permutation_index, piece_transducer,
-                         secret_scan, sharding, toxicity, warc)
+from skyfold.llm import (cover_tree, filter_audit, grace_dedup, hyperminhash, importance_resampling, language_id, packing,
+                         permutation_index, piece_transducer, secret_scan, sharding, toxicity, warc)
 from skyfold.llm.landing import landed
 from skyfold.session import run_dir
 from skyfold.sources.tables import read_table
@@ -119,3 +119,18 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every 20th vector."""
     return permutation_index.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark texts; all are scored."""
+    return importance_resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes per language, in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), F.col("lang"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 other vectors with the largest inner product for every 100th vector, exactly."""
+    return cover_tree.top_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)

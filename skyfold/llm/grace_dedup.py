@@ -105,19 +105,22 @@ def distinct_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     is the memory for distinct rows of a part before it is partitioned further.
     """
     own = docs.drop(copies_col)
+    names = own.columns
+    id_at, text_at = (f"c{names.index(c)}" for c in (id_col, text_col))
+    own = own.toDF(*(f"c{k}" for k in range(len(names))))  # so that no name meets one used here
     schema = StructType(list(own.schema.fields)).add(_DIGEST, StringType()).add(_COPIES, LongType())
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(text_col).cast(pa.binary())
+            texts = batch.column(text_at).cast(pa.binary())
             digests = [sha256(_normal_bytes(t.as_py() or b"")).hexdigest() for t in texts]
             table = pa.Table.from_arrays([*batch.columns, pa.array(digests), pa.repeat(1, len(digests))],
                                          names=[*batch.schema.names, _DIGEST, _COPIES])
-            yield from _first_copies(table, id_col, text_col).to_batches()
+            yield from _first_copies(table, id_at, text_at).to_batches()
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _settle(batches, id_col, text_col, table_bytes, 0):
+        for table in _settle(batches, id_at, text_at, table_bytes, 0):
             yield from table.to_batches(max_chunksize=1000)
 
     return (own.mapInArrow(combine, schema).repartition(_DIGEST).mapInArrow(settle, schema)
-            .drop(_DIGEST).withColumnRenamed(_COPIES, copies_col))
+            .drop(_DIGEST).toDF(*names, copies_col))

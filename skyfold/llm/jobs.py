@@ -43,14 +43,18 @@ def capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 4096, and a checksum of the ids."""
-    return pack(read_table(spark, data_dir, "documents")).select(
+    docs = read_table(spark, data_dir, "documents")
+    return packing.assign_sequences(_pieces(docs), SEQUENCE_TOKENS, packing.lanes_for(docs)).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
-def pack(docs: DataFrame) -> DataFrame:
-    """Tokenise ``docs`` and give each piece, with its ids, a place in a training sequence."""
-    pieces = packing.token_pieces(docs, _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS, END_ID)
-    return packing.assign_sequences(pieces, SEQUENCE_TOKENS)
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Training sequences of 4096 tokens that hold all of ``docs``."""
+    return packing.sequences(_pieces(docs), SEQUENCE_TOKENS, packing.lanes_for(docs))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return packing.token_pieces(docs, _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS, END_ID)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

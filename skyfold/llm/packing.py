@@ -8,22 +8,21 @@ and the next round starts. New sequences open only when no document fits any gap
 Documents of equal length are interchangeable, and so are equal gaps. The rounds therefore
 sweep over runs of equal size instead of single rows: at most ``capacity`` runs of documents,
 however many documents there are. Documents are dealt to lanes of bounded size that are packed
-side by side in different tasks; each lane wastes at most the end of its last sequence.
+side by side in different tasks; each lane wastes at most the end of its last sequence. The task
+that packs a lane has its token ids, too, and so writes whole sequences without moving them again.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfold.llm.landing import landed
 from skyfold.llm.tokens import ChunkEncoder
 
 _LANE_STRIDE = 1 << 32  # sequence ids of a lane start at this multiple of its number
@@ -117,47 +116,74 @@ def pack_runs(lengths: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return placed
 
 
-def assign_sequences(pieces: DataFrame, capacity: int, lane_rows: int = 250_000) -> DataFrame:
+def places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence number and offset of each piece with these ``lengths``."""
+    order = np.argsort(lengths, kind="stable")
+    values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+    starts = dict(zip(values.tolist(), first.tolist()))
+    sequence, offset = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
+    for length, rank, n, opened, at in pack_runs(dict(zip(values.tolist(), counts.tolist())), capacity):
+        rows = order[starts[length] + rank:starts[length] + rank + n]
+        sequence[rows], offset[rows] = np.arange(opened, opened + n), at
+    return sequence, offset
+
+
+def lanes_for(docs: DataFrame, lane_bytes: int = 32 << 20, text_col: str = "text") -> int:
+    """How many lanes keep the texts of each near ``lane_bytes``. A token has a byte or more."""
+    total = docs.agg(F.sum(F.octet_length(text_col))).first()[0]
+    return max(1, math.ceil((total or 0) / lane_bytes))
+
+
+def _in_lanes(pieces: DataFrame, lanes: int, pack: Callable[[pa.Table, int], pa.Table], schema: str) -> DataFrame:
+    """Deal ``pieces`` to lanes and pack each, given with its first sequence number, in a task.
+
+    This is the only time that the ids cross the network.
+    """
+    def lane(table: pa.Table) -> pa.Table:
+        first = table.column("_lane")[0].as_py() * _LANE_STRIDE
+        return pack(table.drop_columns(["_lane"]), first)
+
+    row = F.xxhash64(F.monotonically_increasing_id())
+    return pieces.withColumn("_lane", F.pmod(row, F.lit(lanes))).groupBy("_lane").applyInArrow(lane, schema)
+
+
+def assign_sequences(pieces: DataFrame, capacity: int, lanes: int = 1) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``, whose ``length`` is 1 to ``capacity``.
 
-    The pieces of a sequence lie next to each other from offset 0 on. ``lane_rows`` is the size
-    of the lanes that are packed independently. An empty table gives an empty table.
+    The pieces of a sequence lie next to each other from offset 0 on. A task holds one of the
+    ``lanes``, which :func:`lanes_for` numbers to suit. An empty table gives an empty table.
     """
-    clash = {"_row", "_lane", "_rank", "sequence_id", "offset"} & set(pieces.columns)
-    pieces = landed(pieces.drop(*clash).withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    lanes = max(1, math.ceil(pieces.count() / lane_rows))
-    pieces = pieces.withColumn("_lane", F.pmod(F.xxhash64("_row"), F.lit(lanes)))
-
-    def pack(runs: pd.DataFrame) -> pd.DataFrame:
-        found = pd.DataFrame(pack_runs(dict(zip(runs["length"], runs["count"])), capacity),
-                             columns=["length", "_rank", "n", "sequence_id", "offset"])
-        found.insert(0, "_lane", runs["_lane"].iloc[0])
-        found["sequence_id"] += found["_lane"] * _LANE_STRIDE
-        return found
-
-    places = (pieces.groupBy("_lane", "length").count().groupBy("_lane")
-              .applyInPandas(pack, "_lane long, length long, _rank long, n long, sequence_id long, offset long")
-              .select("_lane", "length", "_rank", "sequence_id", "offset",
-                      F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("k"))
-              .select("_lane", "length", (F.col("_rank") + F.col("k")).alias("_rank"),
-                      (F.col("sequence_id") + F.col("k")).alias("sequence_id"), "offset"))
-    order = Window.partitionBy("_lane", "length").orderBy("_row")
-    # Ranks need no ids: those move once, dealt by row, however many pieces have one length.
-    ranked = pieces.select("_lane", "length", "_row", (F.row_number().over(order).cast("long") - 1).alias("_rank"))
-    placed = ranked.join(places, ["_lane", "length", "_rank"]).select("_row", "sequence_id", "offset")
-    return pieces.join(placed, "_row").drop("_lane", "_row")
-
-
-def sequences(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    pieces = pieces.drop("_lane", "sequence_id", "offset")
+
+    def pack(table: pa.Table, first: int) -> pa.Table:
+        sequence, offset = places(table.column("length").to_numpy(), capacity)
+        return table.append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    return _in_lanes(pieces, lanes, pack, f"{schema}, sequence_id long, offset long")
+
+
+def sequences(pieces: DataFrame, capacity: int, lanes: int = 1, id_col: str = "doc_id") -> DataFrame:
     """Build the training sequences: ``sequence_id``, ``ids`` (bytes), ``length`` and ``pieces``.
 
-    ``placed`` holds ``id_col, piece, start, length, ids, sequence_id, offset``; a sequence has at
-    most ``capacity`` ids, so a group stays small. ``pieces`` tells, in order, which part of which
-    document lies at which offset.
+    The input is that of :func:`assign_sequences`, and so is the packing. The column ``pieces`` tells,
+    in order, which part of which document lies at which offset.
     """
     about = ["offset", "length", id_col, "piece", "start"]
-    parts = F.array_sort(F.collect_list(F.struct(*about, "ids")))
-    joined = F.aggregate("parts", F.lit(b""), lambda a, x: F.concat(a, x["ids"]))
-    pieces = F.transform("parts", lambda x: F.struct(*(x[c].alias(c) for c in about)))
-    return (placed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))
-            .select("sequence_id", joined.alias("ids"), "length", pieces.alias("pieces")))
+
+    def pack(table: pa.Table, first: int) -> pa.Table:
+        sequence, offset = places(table.column("length").to_numpy(), capacity)
+        order = np.lexsort((offset, sequence))
+        table = table.append_column("offset", pa.array(offset)).take(pa.array(order))
+        cuts = np.flatnonzero(np.diff(sequence[order], prepend=-1))
+        ends = pa.array(np.append(cuts, len(order)), pa.int32())
+        ids = table.column("ids").to_pylist()
+        joined = [b"".join(ids[a:b]) for a, b in zip(cuts, [*cuts[1:], len(ids)])]
+        parts = pa.StructArray.from_arrays([table.column(c).combine_chunks() for c in about], names=about)
+        built = pa.table({"sequence_id": pa.array(sequence[order][cuts] + first), "ids": pa.array(joined, pa.binary()),
+                          "length": pa.array([len(x) // 4 for x in joined], pa.int64()), "pieces": pa.ListArray.from_arrays(ends, parts)})
+        return pa.Table.from_batches(built.to_batches(max_chunksize=500), built.schema)
+
+    id_type = pieces.schema[id_col].dataType.simpleString()
+    return _in_lanes(pieces, lanes, pack, "sequence_id long, ids binary, length long, "
+                     f"pieces array<struct<offset: long, length: long, `{id_col}`: {id_type}, piece: int, start: long>>")

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 # mark. Texts that hold one go through the tokenizer as they are.
 _UNUSUAL = re.compile("[\x00\x1c-\x1f]")
 _MARK = "\x00"
+_LONG = 48  # characters of a chunk that is not worth remembering
 
 
 def _byte_letters() -> dict[str, int]:
@@ -33,7 +34,8 @@ class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     ``remembered`` bounds the chunks kept in memory; beyond it the memory starts afresh, which
-    costs time and changes no result.
+    costs time and changes no result. Long chunks are forgotten at once: in languages without
+    spaces, one can be a whole text.
     """
 
     def __init__(self, tokenizer_json: str, remembered: int = 600_000):
@@ -93,7 +95,11 @@ class ChunkEncoder:
             new = set().union(*filter(None, chunks))
         self._learn(list(new))
         get = self.known.__getitem__
-        return [self._plain(t) if c is None else b"".join(map(get, c)) for t, c in zip(texts, chunks, strict=True)]
+        ids = [self._plain(t) if c is None else b"".join(map(get, c)) for t, c in zip(texts, chunks, strict=True)]
+        for chunk in new:
+            if len(chunk) > _LONG:
+                del self.known[chunk]
+        return ids
 
     def _plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()

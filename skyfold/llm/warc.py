@@ -17,6 +17,7 @@ import io
 import tempfile
 from collections.abc import Iterator
 from hashlib import sha1
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -52,10 +53,11 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = 5_000)
     A null page counts as empty. Of pages with equal payloads, the one with the smallest page_id
     is the response; of repeated rows with this page_id, one is. A null page_id comes last.
     An archive is read back whole by one task, which ``records_per_file`` keeps in bounds.
-    ``pages`` is read twice, so it has to be a stored table or come straight from one.
+    ``pages`` is read twice, so it has to come straight from stored Parquet files. A row is known by
+    its file and its place there, which stay the same however Spark splits the files.
     """
-    pages = pages.select("page_id", "url", "captured_at", F.coalesce("html", F.lit("")).alias("html"),
-                         F.monotonically_increasing_id().alias("_row"))
+    row = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    pages = pages.select("page_id", "url", "captured_at", F.coalesce("html", F.lit("")).alias("html"), row.alias("_row"))
     digests = landed(pages.select("_row", "page_id", payload_digest(F.col("html")).alias("digest"),
                                   F.octet_length("html").alias("bytes")), "payloads")
     first = digests.groupBy("digest").agg(
@@ -171,46 +173,67 @@ class LoserTree:
             self._replay(run)
 
 
-def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the ordered stretches of a task's rows; they wait in a file, not in memory."""
-    with tempfile.TemporaryFile() as spill:
-        schema, writer, last, written = None, None, None, 0
-        runs: list[list[int]] = []  # numbers of the written blocks of each run
-        for batch in batches:
-            if writer is None:
-                schema = batch.schema
-                writer = pa.ipc.new_file(pa.PythonFile(spill, "w"), schema)
-            keys = _keys(batch)
-            cuts = [i for i in range(1, len(keys)) if keys[i] < keys[i - 1]]
-            for a, b in zip([0, *cuts], [*cuts, len(keys)]):
-                if a == b:
-                    continue
-                if last is None or keys[a] < last:
-                    runs.append([])
-                last = keys[b - 1]
-                for at in range(a, b, 1000):
-                    writer.write_batch(batch.slice(at, min(1000, b - at)))
-                    runs[-1].append(written)
-                    written += 1
-        if writer is None:
-            return
-        writer.close()
-        spill.seek(0)
-        reader = pa.ipc.open_file(pa.PythonFile(spill, "r"))
+_OPEN_RUNS = 64  # merged at once; more of them are merged in several passes
+
+
+class _Spill:
+    """Sorted runs of rows in a file of the task. A run is a list of numbered blocks."""
+
+    def __init__(self, schema: pa.Schema):
+        self.file, self.schema, self.runs, self.written = tempfile.TemporaryFile(), schema, [], 0
+        self.writer = pa.ipc.new_file(pa.PythonFile(self.file, "w"), schema)
+
+    def write(self, batch: pa.RecordBatch) -> None:
+        """Add ``batch`` to the last run."""
+        for at in range(0, batch.num_rows, 1000):
+            self.writer.write_batch(batch.slice(at, 1000))
+            self.runs[-1].append(self.written)
+            self.written += 1
+
+    def merged(self) -> Iterator[Iterator[pa.RecordBatch]]:
+        """The merged rows of each ``_OPEN_RUNS`` runs."""
+        self.writer.close()
+        self.file.seek(0)
+        reader = pa.ipc.open_file(pa.PythonFile(self.file, "r"))
 
         def run(numbers: list[int]) -> Iterator[tuple]:
             for k in numbers:
                 batch = reader.get_batch(k)
                 yield from zip(_keys(batch), map(tuple, zip(*(c.to_pylist() for c in batch.columns))))
 
-        rows: list[tuple] = []
-        for _, row in LoserTree([run(numbers) for numbers in runs]):
-            rows.append(row)
-            if len(rows) == 5000:
-                yield _batch(rows, schema)
-                rows = []
-        if rows:
-            yield _batch(rows, schema)
+        def rows(runs: list[list[int]]) -> Iterator[pa.RecordBatch]:
+            merged = (row for _, row in LoserTree([run(numbers) for numbers in runs]))
+            while part := list(islice(merged, 5000)):
+                yield _batch(part, self.schema)
+
+        for k in range(0, len(self.runs), _OPEN_RUNS):
+            yield rows(self.runs[k:k + _OPEN_RUNS])
+        self.file.close()
+
+
+def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the ordered stretches of a task's rows; they wait in a file, not in memory."""
+    spill, last = None, None
+    for batch in batches:
+        spill = spill or _Spill(batch.schema)
+        keys = _keys(batch)
+        cuts = [i for i in range(1, len(keys)) if keys[i] < keys[i - 1]]
+        for a, b in zip([0, *cuts], [*cuts, len(keys)]):
+            if a == b:
+                continue
+            if last is None or keys[a] < last:
+                spill.runs.append([])
+            last = keys[b - 1]
+            spill.write(batch.slice(a, b - a))
+    while spill and len(spill.runs) > _OPEN_RUNS:
+        longer = _Spill(spill.schema)
+        for run in spill.merged():
+            longer.runs.append([])
+            for batch in run:
+                longer.write(batch)
+        spill = longer
+    for run in spill.merged() if spill else ():
+        yield from run
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

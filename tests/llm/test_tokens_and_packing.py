@@ -90,23 +90,32 @@ def test_packed_documents(spark, small_dir, documents):
     assert check_packing(rows, 4096) <= 1.01 * least + 1
 
 
-@pytest.mark.parametrize("lane_rows", [250_000, 5])
-def test_packing_of_odd_rows(odd_docs, no_docs, lane_rows):
+@pytest.mark.parametrize("lanes", [1, 3])
+def test_packing_of_odd_rows(odd_docs, no_docs, lanes):
     pieces = packing.token_pieces(odd_docs, WORDS, 50, 1)
-    rows = packing.assign_sequences(pieces, 50, lane_rows).collect()
+    rows = packing.assign_sequences(pieces, 50, lanes).collect()
     assert len(rows) == pieces.count()
     check_packing(rows, 50)
     assert [(r.start, r.length) for r in rows if r.doc_id == 0] == [(0, 1)]
     assert packing.assign_sequences(packing.token_pieces(no_docs, WORDS, 50, 1), 50).count() == 0
 
 
-def test_sequences_hold_the_ids_of_their_pieces(odd_docs):
-    placed = packing.assign_sequences(packing.token_pieces(odd_docs, WORDS, 50, 1), 50)
-    pieces = defaultdict(bytes)
-    for r in placed.orderBy("offset").collect():
-        pieces[r.sequence_id] += bytes(r.ids)
-    got = {r.sequence_id: bytes(r.ids) for r in packing.sequences(placed).collect()}
-    assert got == pieces
+@pytest.mark.parametrize("lanes", [1, 3])
+def test_sequences_hold_the_ids_of_their_pieces(odd_docs, no_docs, lanes):
+    pieces = packing.token_pieces(odd_docs, WORDS, 50, 1)
+    want = defaultdict(bytes)
+    for r in packing.assign_sequences(pieces, 50, lanes).orderBy("offset").collect():
+        want[r.sequence_id] += bytes(r.ids)
+    built = packing.sequences(pieces, 50, lanes)
+    # One exchange deals the ids to lanes; none follows.
+    assert built._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+    assert {r.sequence_id: bytes(r.ids) for r in built.collect()} == want
+    assert packing.sequences(packing.token_pieces(no_docs, WORDS, 50, 1), 50).isEmpty()
+
+
+def test_lanes_grow_with_the_texts(odd_docs, no_docs):
+    assert packing.lanes_for(no_docs) == packing.lanes_for(odd_docs) == 1
+    assert packing.lanes_for(odd_docs, 10) > 3
 
 
 def test_the_corpus_ends_as_training_sequences(spark, small_dir, documents):

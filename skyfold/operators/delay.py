@@ -60,8 +60,9 @@ def train_forest(train: DataFrame, trees: int = 200, depth: int = 3, seed: int =
     forest = RandomForestClassifier(labelCol="label_num", featuresCol="features",
                                     numTrees=trees, maxDepth=depth, impurity="gini",
                                     featureSubsetStrategy="sqrt", seed=seed)
-    data = train.filter(F.col("label").isNotNull()).withColumn(
-        "label_num", F.col("label").cast("double"))
+    # Every tree level reads these few columns again, so all cores share them however the input is split.
+    data = (train.filter(F.col("label").isNotNull()).select(*CLASSIFIER_FEATURES, F.col("label").cast("double").alias("label_num"))
+            .repartition(train.sparkSession.sparkContext.defaultParallelism))
     return Pipeline(stages=[assembler, forest]).fit(data)
 
 

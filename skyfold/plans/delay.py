@@ -14,6 +14,7 @@ from skyfold.session import run_dir
 from skyfold.sources.files import read_side_input
 from skyfold.sources.flight_lines import typed_lines
 from skyfold.sources.sinks import write_lines
+from skyfold.sources.tables import child_session, read_table
 
 SCORE_YEAR = 2015
 X = [f"x_{c}" for c in delay.ROUTING_FEATURES]
@@ -46,7 +47,7 @@ def _forest_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     # The tree learner runs RDD closures that serialise the session; a session
     # that has run ``df.observe`` holds an unserialisable observation registry,
     # so training uses a child session on the same SparkContext.
-    spark = spark.newSession()
+    spark = child_session(spark)
     feats = delay.classifier_features(prediction_rows(spark, data_dir))
     model = delay.train_forest(feats.filter(F.col("year") < SCORE_YEAR))
     return delay.apply_forest(model, feats.filter(F.col("year") == SCORE_YEAR))
@@ -76,21 +77,22 @@ def delay_classifier_evaluation(spark: SparkSession, data_dir: str,
     return spark.read.parquet(f"{path}/confusion")
 
 
-def score_delivered_flights(spark: SparkSession, data_dir: str, lines_path: str, truth_path: str,
-                            out_dir: str | None = None) -> DataFrame:
+def score_delivered_flights(spark: SparkSession, data_dir: str, lines_path: str | None = None,
+                            truth_path: str = "", out_dir: str | None = None) -> DataFrame:
     """Score delivered ``score_*`` files with a forest trained on all flights of ``data_dir``.
 
-    ``lines_path`` holds delivered lines as Parquet, ``truth_path`` text lines ``flight_key,TRUE``
-    (late) or ``FALSE``. A key that the truth has several times is late if one line says so.
+    ``lines_path`` holds delivered lines as Parquet (default: the table ``flight_lines``),
+    ``truth_path`` text lines ``flight_key,TRUE`` (late) or ``FALSE``. A key that the truth has several times is late if one line says so.
     Returns ``source_file, line_number, flight_key, predicted, actual`` for every line to score;
     ``actual`` is null for keys without truth. ``out_dir`` also gets the predictions as text, the
     confusion matrix and the accuracy.
     """
     path = run_dir(spark, "score_delivered_flights", out_dir)
-    spark = spark.newSession()  # see train_forest
+    spark = child_session(spark)  # see train_forest
     history = delay.classifier_features(prediction_rows(spark, data_dir))
     model = delay.train_forest(history)
-    lines = typed_lines(spark.read.parquet(lines_path)).filter("_score AND NOT _header AND NOT _bad_width")
+    delivered = spark.read.parquet(lines_path) if lines_path else read_table(spark, data_dir, "flight_lines")
+    lines = typed_lines(delivered).filter("_score AND NOT _header AND NOT _bad_width")
     features = delay.classifier_features(lines, "source_file", "line_number")
     truth = (read_side_input(spark, truth_path, "truth").groupBy("flight_key")
              .agg(F.max("delayed").alias("actual")))

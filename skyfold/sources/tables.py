@@ -1,8 +1,8 @@
 """Named Parquet tables of a data folder.
 
-Every table is one Parquet dataset ``<data_dir>/<name>.parquet``. Reading
-through this module keeps the scan lazy, so Catalyst pushes filters and column
-pruning into the Parquet reader.
+Every table is one Parquet dataset ``<data_dir>/<name>.parquet``, unless the session's setting
+``skyfold.table.<name>`` names another path for it. Reading through this module keeps the scan
+lazy, so Catalyst pushes filters and column pruning into the Parquet reader.
 """
 
 from __future__ import annotations
@@ -16,10 +16,22 @@ TABLES = (
 )
 
 
+_PLACE = "skyfold.table."
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scan table ``name`` of ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(spark.conf.get(f"{_PLACE}{name}", table_path(data_dir, name)))
+
+
+def child_session(spark: SparkSession) -> SparkSession:
+    """A new session in which tables lie where they do in ``spark``."""
+    child = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if name.startswith(_PLACE):
+            child.conf.set(name, value)
+    return child

@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 
 from skyfold.llm.components import components
 from skyfold.llm.landing import landed
+from skyfold.llm.word_memory import WordMemory
 
 REGISTERS = 256
 _MANTISSA = 10
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 32, size=(3, 1, REGISTERS), dtype=np.uint32) | np.uint32(1)
-_hashes: dict[bytes, int] = {}  # of words that this worker has met
+_hashes = WordMemory(lambda word: int.from_bytes(blake2b(word, digest_size=8).digest(), "little"))
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -42,10 +43,6 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    if len(_hashes) > 500_000:
-        _hashes.clear()
-    for word in set(words).difference(_hashes):
-        _hashes[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
     h = np.fromiter(map(_hashes.__getitem__, words), dtype=np.uint64, count=len(words))
     size = min(size, len(h))
     mixed = np.full(len(h) - size + 1, size, dtype=np.uint64)

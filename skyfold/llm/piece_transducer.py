@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skyfold.llm.word_memory import WordMemory
+
 _SPACE = "▁"  # stands for a space inside pieces
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
@@ -72,7 +74,7 @@ class PieceTransducer:
         if any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids):
             raise ValueError("pieces that reach over the end of a word are not supported")
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+        self.known = WordMemory(self._word, remembered)
         self.merge_scores = {p: self.scores[i] for p, i in self.ids.items() if len(p) > 1}
         self.halves = {p: self._halves(p) for p in self.ids}
         self.arcs = {p: i for p, i in self.ids.items() if self.halves[p]}
@@ -188,10 +190,6 @@ class PieceTransducer:
         if not text:
             return b""
         words = _WORD.findall(self.prefix + text.replace(" ", _SPACE))
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = self._word(word)
         return b"".join(map(self.known.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:

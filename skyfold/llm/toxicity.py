@@ -17,18 +17,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfold.llm.word_memory import WordMemory
+
 _BITS = 20
 _WORD = re.compile(r"\w+")
-_hashes: dict[str, int] = {}  # of words that this worker has met
+_hashes = WordMemory(lambda word: crc32(word.encode("utf-8", "surrogatepass")))
 
 
 def features(text: str) -> np.ndarray:
     """Hashed features of a whole text, in order and with repeats."""
     words = _WORD.findall(text.lower())
-    if len(_hashes) > 500_000:
-        _hashes.clear()
-    for word in set(words).difference(_hashes):
-        _hashes[word] = crc32(word.encode("utf-8", "surrogatepass"))
     h = np.fromiter(map(_hashes.__getitem__, words), dtype=np.uint32, count=len(words)) * np.uint32(0x9E3779B1)
     pairs = (h[:-1] ^ (h[1:] >> np.uint32(5))) * np.uint32(0x85EBCA6B)
     skips = (h[:-2] ^ (h[2:] >> np.uint32(9))) * np.uint32(0xC2B2AE35)

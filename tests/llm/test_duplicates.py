@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from skyfold.llm import grace_dedup, hyperminhash, jobs
 from skyfold.llm.components import components
+from skyfold.llm.word_memory import WordMemory
 
 
 def normal(text):
@@ -181,3 +182,16 @@ def test_components_of_random_graph(spark):
     got = components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert sorted(map(tuple, got)) == sorted((i, root[i]) for i in linked)
     assert components(spark.createDataFrame([], "a long, b long").select(F.col("a"), F.col("b"))).count() == 0
+
+
+def test_components_around_a_hub(spark):
+    """One node with most links, which hangs on a smaller one by a chain."""
+    edges = [(5, i) for i in range(10, 3000)] + [(5, 3), (3, 4), (4, 1)]
+    got = components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == [(i, 1) for i in (1, 3, 4, 5, *range(10, 3000))]
+
+
+def test_word_memory_forgets_and_skips_long_words():
+    memory = WordMemory(len, most=3, longest=4)
+    assert [memory[w] for w in ("a", "bb", "ccc", "long word", "dddd", "a")] == [1, 2, 3, 9, 4, 1]
+    assert set(memory) == {"dddd", "a"}

@@ -1,11 +1,12 @@
 """SentencePiece encoding and decoding by a weighted finite-state transducer.
 
 The transducer maps normalised text to piece ids. Its states are the last piece written, its
-arcs the pieces that may follow. For a byte-pair model an arc weighs 0 where the merges of the
-model keep the boundary between the two pieces, and infinity where they would merge across it.
-Composed with an input, exactly one path has a finite weight: the shortest one in the tropical
-semiring, and the segmentation that the merges give. Characters without a piece take the
-byte-fallback arcs, one per UTF-8 byte.
+arcs the pieces that may follow, and the segmentation of an input is its shortest path in the
+tropical semiring. In a unigram model an arc weighs what its piece's score lacks. In a byte-pair
+model it weighs 0 where the merges of the model keep the boundary between the two pieces, and
+infinity where they would merge across it, so exactly one path has a finite weight. Characters
+without a piece take the byte-fallback arcs, one per UTF-8 byte, or the unknown piece in models
+without such arcs.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skyfold.llm.normaliser import Normaliser, read_rules
 from skyfold.llm.word_memory import WordMemory
 
 _SPACE = "▁"  # stands for a space inside pieces
-_NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
+_NORMAL, _UNKNOWN, _DEFINED, _BYTE = 1, 2, 4, 6
+_UNIGRAM, _BYTE_PAIR = 1, 2
+_UNKNOWN_COST = 10.0  # of a character without a piece, beyond the worst piece of a unigram model
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 
 
@@ -51,7 +55,11 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 class PieceTransducer:
-    """Encoder and decoder of a byte-pair SentencePiece model, read from its file's bytes."""
+    """Encoder and decoder of a SentencePiece model, read from its file's bytes.
+
+    Unigram and byte-pair models are supported, with any normaliser. Those with pieces that reach
+    over the end of a word or are always kept whole, or with spaces behind words, raise a ValueError.
+    """
 
     def __init__(self, model: bytes, remembered: int = 400_000):
         self.ids: dict[str, int] = {}
@@ -59,27 +67,37 @@ class PieceTransducer:
         self.byte_ids = [0] * 256
         self.scores: list[float] = []
         self.unknown = 0
-        settings = {"type": 1, "name": b"", "prefix": 1, "squeeze": 1}
+        trainer, normaliser = {}, {}
         for field, value in _fields(model):
             if field == 1:
                 self._add_piece(dict(_fields(value)))
             elif field == 2:
-                settings["type"] = dict(_fields(value)).get(3, 1)
+                trainer = dict(_fields(value))
             elif field == 3:
-                own = dict(_fields(value))
-                settings |= {"name": own.get(1, b""), "prefix": own.get(3, 1), "squeeze": own.get(4, 1)}
-        if settings["type"] != 2 or settings["name"] != b"identity" or settings["squeeze"]:
-            raise ValueError("only byte-pair models with the identity normaliser are supported")
-        self.prefix = _SPACE if settings["prefix"] else ""
+                normaliser = dict(_fields(value))
+        kind, self.spells = trainer.get(3, _UNIGRAM), bool(trainer.get(35, 0))
+        if kind not in (_UNIGRAM, _BYTE_PAIR) or trainer.get(24, 0) or not normaliser.get(5, 1):
+            raise ValueError("only unigram and byte-pair models with marked spaces before words are supported")
+        self.normal = Normaliser(read_rules(normaliser.get(2, b"")), bool(normaliser.get(4, 1)))
+        self.prefix = _SPACE if normaliser.get(3, 1) else ""
         if any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids):
             raise ValueError("pieces that reach over the end of a word are not supported")
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.bytes))]
         self.remembered = remembered
-        self.known = WordMemory(self._word, remembered)
+        if kind == _BYTE_PAIR:
+            self._compile_merges()
+        else:
+            self.longest = max(map(len, self.ids), default=1)
+            self.costs = {p: -self.scores[i] for p, i in self.ids.items()}
+            self.unknown_cost = max(self.costs.values(), default=0.0) + _UNKNOWN_COST
+        self.known = WordMemory(self._merged_word if kind == _BYTE_PAIR else self._likeliest_word, remembered)
+
+    def _compile_merges(self) -> None:
+        """What the arcs of a byte-pair model are judged by."""
         self.merge_scores = {p: self.scores[i] for p, i in self.ids.items() if len(p) > 1}
         self.halves = {p: self._halves(p) for p in self.ids}
         self.arcs = {p: i for p, i in self.ids.items() if self.halves[p]}
         self.texts = {i: p for p, i in self.arcs.items()}
-        self.packed = [i.to_bytes(4, "little") for i in range(len(self.bytes))]
         self.judged: dict[int, bool] = {}  # pairs of pieces, by whether one may follow the other
         lengths: dict[str, set[int]] = {}  # of the pieces that a text with this start may begin with
         for piece in self.arcs:
@@ -99,6 +117,9 @@ class PieceTransducer:
             self.bytes[-1] = bytes([int(text[3:5], 16)])
         elif kind == _UNKNOWN:
             self.unknown = number
+            self.bytes[-1] = " \u2047 ".encode()
+        elif kind == _DEFINED:
+            raise ValueError("pieces that are always kept whole are not supported")
         elif kind == _NORMAL:
             self.ids[text] = number
             self.bytes[-1] = text.replace(_SPACE, " ").encode()
@@ -145,7 +166,25 @@ class PieceTransducer:
         self.judged[pair] = self._finite(self.texts[last], piece)
         return self.judged[pair]
 
-    def _word(self, word: str) -> bytes:
+    def _likeliest_word(self, word: str) -> bytes:
+        """The ids on the path of least weight; of equal ones, that with the longer last pieces."""
+        weights, taken = [0.0], [0]  # of the best path to each place, and what its last arc reads
+        for end in range(1, len(word) + 1):
+            best, length = float("inf"), 1
+            for start in range(max(0, end - self.longest), end):
+                cost = self.costs.get(word[start:end], self.unknown_cost if end - start == 1 else None)
+                if cost is not None and weights[start] + cost < best:
+                    best, length = weights[start] + cost, end - start
+            weights.append(best)
+            taken.append(length)
+        path, lengths, at = [], [], len(word)
+        while at:
+            lengths.append(taken[at])
+            at -= taken[at]
+            path.append(self.ids.get(word[at:at + lengths[-1]], -1))
+        return self._written(word, path[::-1], lengths[::-1])
+
+    def _merged_word(self, word: str) -> bytes:
         """The ids on the only path of finite weight, found depth first, longest arc first."""
         path: list[int] = []   # ids; -1 for a character without a piece
         taken: list[int] = []  # characters that each arc reads
@@ -173,11 +212,17 @@ class PieceTransducer:
             path.append(number)
             taken.append(length)
             at, last, below = at + length, number, len(word) + 1
+        return self._written(word, path, taken)
+
+    def _written(self, word: str, path: list[int], taken: list[int]) -> bytes:
+        """The ids of a path whose arcs read ``taken`` characters; those without a piece are spelled."""
         if -1 not in path:
             return b"".join(map(self.packed.__getitem__, path))
         out, at = [], 0
         for number, length in zip(path, taken):
-            if number < 0:
+            if number < 0 and not self.spells:
+                out.append(self.packed[self.unknown])
+            elif number < 0:
                 spelled = word[at].encode("utf-8", "surrogatepass")
                 out += [self.packed[self.byte_ids[b] or self.unknown] for b in spelled]
             else:
@@ -189,8 +234,15 @@ class PieceTransducer:
         """Ids of a whole text as little-endian 32-bit integers."""
         if not text:
             return b""
-        words = _WORD.findall(self.prefix + text.replace(" ", _SPACE))
-        return b"".join(map(self.known.__getitem__, words))
+        marked = self.prefix + self.normal(text).replace(" ", _SPACE)
+        ids = b"".join(map(self.known.__getitem__, _WORD.findall(marked.rstrip(_SPACE) if self.normal.squeeze else marked)))
+        return ids if self.spells else self._joined_unknown(ids)
+
+    def _joined_unknown(self, ids: bytes) -> bytes:
+        """``ids`` with one unknown piece for each run of them."""
+        numbers = np.frombuffer(ids, dtype="<i4")
+        unknown = numbers == self.unknown
+        return numbers[~(unknown & np.concatenate([[False], unknown[:-1]]))].tobytes() if unknown.any() else ids
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that form no character become the replacement character."""
@@ -212,8 +264,9 @@ def _transducer(model: bytes) -> PieceTransducer:
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts and decode them again.
 
-    Returns ``id_col``, ``ids`` and ``restored``, whether decoding gives the text back; that
-    fails only for texts that hold the mark which stands for spaces. A null text gives null ids
+    Returns ``id_col``, ``ids`` and ``restored``, whether decoding gives the text back as the
+    model's normaliser writes it; that fails only for texts that hold the mark which stands for
+    spaces, or characters that the model can't spell. A null text gives null ids
     and ``restored``, an empty one no ids. Repeated rows stay; other columns are left out.
     """
     with open(model_file, "rb") as f:
@@ -227,7 +280,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
                 part = batch.slice(at, 1000)
                 texts = part.column(1).to_pylist()
                 ids = [None if t is None else transducer.encode(t) for t in texts]
-                restored = [None if t is None else transducer.decode(i) == t for t, i in zip(texts, ids)]
+                restored = [None if t is None else transducer.decode(i) == transducer.normal(t) for t, i in zip(texts, ids)]
                 ends = np.cumsum([0, *(len(i or b"") // 4 for i in ids)], dtype=np.int32)
                 values = pa.array(np.frombuffer(b"".join(i or b"" for i in ids), dtype="<i4"))
                 lists = pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([i is None for i in ids]))

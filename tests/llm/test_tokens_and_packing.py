@@ -1,12 +1,14 @@
 """Tokenizers against the public libraries; packing against its own rules."""
 
 import os
+import random
 from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -52,6 +54,39 @@ def test_pieces_are_those_of_the_library(texts):
         assert own.decode(ids) == text or "▁" in text
 
 
+def unigram_model(rule_name, spells, squeeze=True):
+    """A small made-up model; its scores are exact in binary, so sums don't depend on their order."""
+    model = sentencepiece_model_pb2.ModelProto()
+    model.ParseFromString(sentencepiece.SentencePieceNormalizer(rule_name=rule_name).serialized_model_proto())
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, spells
+    model.normalizer_spec.remove_extra_whitespaces = squeeze
+    pieces = ["▁", *"abcdeinorst", "▁a", "▁the", "th", "▁th", "he", "in", "▁in", "ing", "on", "▁on", "er", "est", "▁test", "ab", "abc", "bca", "▁▁", "é"]
+    parts = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((f"<0x{b:02X}>", 0, 6) for b in range(256) if spells)]
+    for text, score, kind in parts + [(p, -1 - (k * 7 % 32) / 8, 1) for k, p in enumerate(pieces)]:
+        model.pieces.add(piece=text, score=score, type=kind)
+    return model.SerializeToString()
+
+
+@pytest.mark.parametrize("rule_name, spells, squeeze", [("nmt_nfkc", True, True), ("nfkc_cf", False, True), ("identity", False, False)])
+def test_unigram_pieces_and_normalisers_are_those_of_the_library(texts, rule_name, spells, squeeze):
+    model = unigram_model(rule_name, spells, squeeze)
+    plain, own = sentencepiece.SentencePieceProcessor(model_proto=model), piece_transducer.PieceTransducer(model)
+    pick = random.Random(3)
+    signs = [*"abcdeinorsth   ", "é", "e\u0301", "Ｔ", "ﬁ", "①", "¨", "\u200b", "\u3000", "\t", "각", "▁", "😀"]
+    for text in texts + ["".join(pick.choices(signs, k=pick.randrange(30))) for _ in range(2000)]:
+        ids = own.encode(text)
+        assert np.frombuffer(ids, "<i4").tolist() == plain.encode(text), text[:80]
+        if spells and "▁" not in text:
+            assert own.decode(ids) == plain.decode(plain.encode(text)) == own.normal(text)
+
+
+def test_models_that_cut_text_otherwise_are_refused():
+    model = sentencepiece_model_pb2.ModelProto.FromString(unigram_model("identity", True))
+    model.pieces.add(piece="of▁the", score=-1, type=1)
+    with pytest.raises(ValueError, match="over the end of a word"):
+        piece_transducer.PieceTransducer(model.SerializeToString())
+
+
 def test_piece_rows(spark, small_dir, odd_docs, no_docs):
     rows = piece_transducer.encode_pieces(odd_docs, PIECES).collect()
     assert len(rows) == odd_docs.count()

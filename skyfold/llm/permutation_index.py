@@ -47,12 +47,13 @@ class PivotFile:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = 128,
-                       nearest: int = 96, share: float = 0.25, least: int = 1000,
+                       nearest: int = 96, share: float = 0.25, per_neighbour: int = 16,
                        block_rows: int = 8192, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """For each row that ``is_query`` picks, its ``k`` nearest other rows by inner product.
 
-    Returns ``query_id, rank, vec_id, score``, ties going to the smaller id. All rows are indexed;
-    ``share`` of a block, and ``least`` rows at least, are compared exactly. Pivots are a fixed
+    Returns ``query_id, rank, vec_id, score``, ties going to the smaller id. All rows are indexed.
+    Of every block, the candidates compared exactly are ``share`` of its rows and ``per_neighbour``
+    more for each neighbour sought; with a ``share`` of 1 the search is exact. Pivots are a fixed
     number of vectors drawn by hash. Vectors that are null or zero, hold null or non-finite
     values, or have no id take no part, nor do those of another length than most vectors. An id
     that occurs several times counts once, with its smallest vector. Equal vectors are compared
@@ -85,7 +86,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, pivots
             own = own.sort_values("ids", key=lambda ids: ids.str[0])
             ids = own["ids"].tolist()
             file = PivotFile(np.stack(own["v"]).astype(np.float64), drawn, nearest)
-            candidates = max(least, math.ceil(share * len(own)))
+            candidates = math.ceil(share * len(own)) + per_neighbour * k
             for q, query in zip(queries["q"], queries["v"]):
                 hits = [(-score, i) for row, score in zip(*file.search(query.astype(np.float64), k + 1, candidates))
                         for i in ids[row]]

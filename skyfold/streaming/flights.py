@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from skyfold.operators import connections as conn
 from skyfold.operators.validation import sound_flights
 from skyfold.plans.ingest import write_records
-from skyfold.sources.flight_lines import LINES_SCHEMA, parse_flight_lines
+from skyfold.sources.flight_lines import LINES_SCHEMA, typed_lines
 
 
 def arriving_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 16) -> DataFrame:
@@ -53,12 +53,9 @@ def ingest_status(spark: SparkSession, out_dir: str) -> DataFrame:
         "source_file", "line_number", "status", "reject_reason")
 
 
-def _landed_batch(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    """Parse a micro-batch, write it to ``path`` and return its accepted rows read
-    back. Reading back gives a fresh plan: filtering on the status directly would
-    push the predicate into every rule of the validation chain."""
-    parse_flight_lines(lines).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).filter(F.col("status") == "accepted")
+def _accepted(lines: DataFrame) -> DataFrame:
+    """The flights that ``parse_flight_lines`` accepts, without judging why others fail."""
+    return sound_flights(typed_lines(lines).filter("NOT _header AND NOT _bad_width"), "standard")
 
 
 def start_carrier_month_fares(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -66,16 +63,11 @@ def start_carrier_month_fares(spark: SparkSession, landing_dir: str, out_dir: st
                               once: bool = True) -> StreamingQuery:
     """Keep ``n`` and the fare sum per carrier, year and month; write the table
     ``out_dir/fares`` after every batch."""
-    parsed = parse_flight_lines(arriving_lines(spark, landing_dir, files_per_batch))
-    accepted = F.col("status") == "accepted"
-    # Conditional aggregates instead of a filter on the status (see _landed_batch);
-    # lines that are not accepted carry null keys and add nothing.
-    totals = (parsed.groupBy("carrier", "year", "month")
-              .agg(F.count_if(accepted).alias("n"),
-                   F.sum(F.when(accepted, F.col("price"))).alias("total")))
+    totals = (_accepted(arriving_lines(spark, landing_dir, files_per_batch)).groupBy("carrier", "year", "month")
+              .agg(F.count("*").alias("n"), F.sum("price").alias("total")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("n") > 0).write.mode("overwrite").parquet(f"{out_dir}/fares")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/fares")
 
     stream = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(stream, checkpoint_dir, once)
@@ -99,8 +91,7 @@ def start_missed_connections(spark: SparkSession, landing_dir: str, out_dir: str
     read: each month's file is ordered by day, so its other pages are passed over.
     """
     def count_new_pairs(batch: DataFrame, batch_id: int) -> None:
-        flights = _landed_batch(spark, batch, f"{out_dir}/lines/batch={batch_id}")
-        legs_new = conn.connection_legs(sound_flights(flights, "connections"))
+        legs_new = conn.connection_legs(sound_flights(_accepted(batch), "connections"))
         legs_new = legs_new.withColumn("month_key", F.substring("fl_date", 1, 7))
         (legs_new.sortWithinPartitions("month_key", "fl_date").write.mode("overwrite").partitionBy("month_key")
          .parquet(f"{out_dir}/legs/batch={batch_id}"))

@@ -25,8 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.operators.flight_rows import flight_key
+from skyfold.session import stored
 
 CLASSIFIER_FEATURES = ["day_of_week", "origin_airport_id", "dest_airport_id", "distance"]
+_ROWS_A_TASK = 1_000_000
 # The thirteen delay-model features, in model order.
 ROUTING_FEATURES = ["crs_dep_time", "crs_arr_time", "crs_elapsed", "distance_group", "distance",
                     "year", "quarter", "month", "day_of_month", "day_of_week",
@@ -49,6 +51,16 @@ def routing_features(rows: DataFrame) -> DataFrame:
     return rows.select("*", *feats)
 
 
+def _forest_rows(train: DataFrame) -> DataFrame:
+    """Rows with a known label, dealt over all cores however the input is split.
+
+    Every tree level reads them again, so a task's share stays bounded as the history grows.
+    """
+    rows = stored(train.filter(F.col("label").isNotNull())
+                  .select(*CLASSIFIER_FEATURES, F.col("label").cast("double").alias("label_num")), "forest-rows")
+    return rows.repartition(max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / _ROWS_A_TASK)))
+
+
 def train_forest(train: DataFrame, trees: int = 200, depth: int = 3, seed: int = 5043) -> PipelineModel:
     """Fit a Gini random forest on rows with a non-null boolean ``label``.
 
@@ -60,10 +72,7 @@ def train_forest(train: DataFrame, trees: int = 200, depth: int = 3, seed: int =
     forest = RandomForestClassifier(labelCol="label_num", featuresCol="features",
                                     numTrees=trees, maxDepth=depth, impurity="gini",
                                     featureSubsetStrategy="sqrt", seed=seed)
-    # Every tree level reads these few columns again, so all cores share them however the input is split.
-    data = (train.filter(F.col("label").isNotNull()).select(*CLASSIFIER_FEATURES, F.col("label").cast("double").alias("label_num"))
-            .repartition(train.sparkSession.sparkContext.defaultParallelism))
-    return Pipeline(stages=[assembler, forest]).fit(data)
+    return Pipeline(stages=[assembler, forest]).fit(_forest_rows(train))
 
 
 def apply_forest(model: PipelineModel, rows: DataFrame) -> DataFrame:

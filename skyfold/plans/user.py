@@ -100,9 +100,9 @@ def _map_setup():
 
 def map_words(lines: pd.DataFrame, pattern) -> pd.DataFrame:
     """User map: each line to ``(word, 1)`` pairs by the whitespace rule; words unaltered."""
-    words = lines["line"].str.split(pattern).explode()
-    words = words[words.notna() & (words.str.len() > 0)]
-    return pd.DataFrame({"word": words.astype(str).values, "n": 1})
+    # A line end is white space too, so the lines of a batch can be split in one go.
+    words = [word for word in pattern.split("\n".join(lines["line"].dropna())) if word]
+    return pd.DataFrame({"word": pd.Series(words, dtype=object), "n": 1})
 
 
 def sum_counts(pairs: pd.DataFrame) -> pd.DataFrame:

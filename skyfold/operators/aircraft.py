@@ -73,7 +73,7 @@ def delay_chains(legs: DataFrame) -> DataFrame:
     """
     day, hour = ["tail_num", "fl_date"], F.floor(F.col("off_at") / 60)
     order = ["off_at", "on_at", "carrier", "fl_num", "origin", "dest", "dep_delay", "arr_delay"]
-    legs = stored(_of_aircraft(legs).withColumn("one", F.lit(1)).withColumn("last", F.struct(*order)), "aircraft-legs")
+    legs = stored(_of_aircraft(legs), "aircraft-legs").withColumn("one", F.lit(1)).withColumn("last", F.struct(*order))
     # Legs differ in ``last`` and rise with it, so the greatest before a leg is the one just before.
     placed = running(legs, day, hour, order, {"earlier": ("sum", "one"), "previous": ("max", "last")}, before=True)
     handed = F.least(F.col("previous.arr_delay"), F.col("dep_delay"))

@@ -46,9 +46,10 @@ def write_partitioned(df: DataFrame, path: str, by: list[str | Column],
                       fmt: str = "parquet") -> str:
     """Write ``df`` split into one folder per value of ``by`` (columns or expressions).
 
-    Expressions are materialised as named columns first. There is no shuffle, so
-    a hot value is still spread over many tasks; each task sorts its own rows by
-    the split values and writes one file per folder it holds.
+    Expressions are materialised as named columns first. Rows of
+    a folder are brought together in tasks of bounded size, so a hot value is still
+    spread over many tasks; each sorts its own rows by the split values and writes
+    one file per folder it holds.
     """
     named = []
     for i, b in enumerate(by):
@@ -58,6 +59,6 @@ def write_partitioned(df: DataFrame, path: str, by: list[str | Column],
             name = f"part_{i}"
             df = df.withColumn(name, b)
             named.append(name)
-    (df.sortWithinPartitions(*named).write.mode("overwrite").partitionBy(*named)
+    (df.hint("rebalance", *named).sortWithinPartitions(*named).write.mode("overwrite").partitionBy(*named)
      .format(fmt).save(path))
     return path

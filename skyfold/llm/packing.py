@@ -128,7 +128,7 @@ def places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
-def lanes_for(docs: DataFrame, lane_bytes: int = 32 << 20, text_col: str = "text") -> int:
+def lanes_for(docs: DataFrame, lane_bytes: int = 16 << 20, text_col: str = "text") -> int:
     """How many lanes keep the texts of each near ``lane_bytes``. A token has a byte or more."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0]
     return max(1, math.ceil((total or 0) / lane_bytes))

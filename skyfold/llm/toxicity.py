@@ -14,6 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,14 +104,15 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> Dat
     at = np.flatnonzero(model.weights)
     sent = docs.sparkSession.sparkContext.broadcast((model.bias, at, model.weights[at]))
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bias, at, values = sent.value
         weights = np.zeros(1 << _BITS, dtype=np.float32)
         weights[at] = values
         own = Model(bias, weights)
         for texts in batches:
-            yield pd.Series([own.score(t or "") for t in texts], dtype="float64")
+            # Texts leave the batch one by one, so that no second copy of all is held.
+            yield pa.array((own.score(t.as_py() or "") for t in texts), pa.float64(), size=len(texts))
 
     return (kept.withColumn("score", score(F.col(text_col)))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -9,10 +9,11 @@ class WordMemory(dict):
     """Looks words up and works new ones out with ``compute``.
 
     Words longer than ``longest`` are worked out each time: in languages written without spaces
-    a word can be a whole text. When ``most`` words are known, all are forgotten.
+    a word can be a whole text. When ``most`` words are known, all are forgotten. Common words are
+    soon known again, and a worker that goes from job to job keeps the memory of each.
     """
 
-    def __init__(self, compute: Callable, most: int = 500_000, longest: int = 32):
+    def __init__(self, compute: Callable, most: int = 100_000, longest: int = 32):
         super().__init__()
         self.compute, self.most, self.longest = compute, most, longest
 

@@ -195,3 +195,9 @@ def test_word_memory_forgets_and_skips_long_words():
     memory = WordMemory(len, most=3, longest=4)
     assert [memory[w] for w in ("a", "bb", "ccc", "long word", "dddd", "a")] == [1, 2, 3, 9, 4, 1]
     assert set(memory) == {"dddd", "a"}
+
+
+def test_word_memory_of_a_worker_stays_small():
+    memory = WordMemory(len)
+    assert [memory[f"w{k}"] for k in (*range(250_000), 7)][-1] == 2
+    assert len(memory) <= 100_000

@@ -54,10 +54,14 @@ def routing_features(rows: DataFrame) -> DataFrame:
 def _forest_rows(train: DataFrame) -> DataFrame:
     """Rows with a known label, dealt over all cores however the input is split.
 
-    Every tree level reads them again, so a task's share stays bounded as the history grows.
+    Flights that are equal in features and label become one row with their number as ``weight``.
+    The trees keep a count per tree beside every row and read all rows again at each level, so they
+    work on the routes and weekdays of a history, not on each of its flights. A task's share is
+    bounded, too.
     """
     rows = stored(train.filter(F.col("label").isNotNull())
-                  .select(*CLASSIFIER_FEATURES, F.col("label").cast("double").alias("label_num")), "forest-rows")
+                  .groupBy(*CLASSIFIER_FEATURES, F.col("label").cast("double").alias("label_num"))
+                  .agg(F.count("*").cast("double").alias("weight")), "forest-rows")
     return rows.repartition(max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / _ROWS_A_TASK)))
 
 
@@ -69,7 +73,7 @@ def train_forest(train: DataFrame, trees: int = 200, depth: int = 3, seed: int =
     ``train`` in a child session (``spark.newSession()``) in that case.
     """
     assembler = VectorAssembler(inputCols=CLASSIFIER_FEATURES, outputCol="features")
-    forest = RandomForestClassifier(labelCol="label_num", featuresCol="features",
+    forest = RandomForestClassifier(labelCol="label_num", featuresCol="features", weightCol="weight",
                                     numTrees=trees, maxDepth=depth, impurity="gini",
                                     featureSubsetStrategy="sqrt", seed=seed)
     return Pipeline(stages=[assembler, forest]).fit(_forest_rows(train))

@@ -32,3 +32,9 @@ def test_rules_on_plain_columns_run_in_the_scan(spark, tmp_path):
         plan = validation.sound_flights(spark.read.parquet(path), profile)._jdf.queryExecution().optimizedPlan().toString()
         below = plan[plan.index("Generate"):]
         assert "isnotnull(origin_fips" in below, profile
+
+
+def test_forest_reads_equal_flights_as_one_weighted_row(spark):
+    rows = [(1.0, 2.0, 3.0, 4.0, k % 4 == 0) for k in range(400)] + [(1.0, 2.0, 3.0, 5.0, None)]
+    train = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in delay.CLASSIFIER_FEATURES) + ", label boolean")
+    assert sorted((r["label_num"], r["weight"]) for r in delay._forest_rows(train).collect()) == [(0.0, 300.0), (1.0, 100.0)]

@@ -28,7 +28,7 @@ from skyfold.operators.flight_rows import flight_key
 from skyfold.session import stored
 
 CLASSIFIER_FEATURES = ["day_of_week", "origin_airport_id", "dest_airport_id", "distance"]
-_ROWS_A_TASK = 1_000_000
+_ROWS_A_TASK = 100_000
 # The thirteen delay-model features, in model order.
 ROUTING_FEATURES = ["crs_dep_time", "crs_arr_time", "crs_elapsed", "distance_group", "distance",
                     "year", "quarter", "month", "day_of_month", "day_of_week",

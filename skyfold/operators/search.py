@@ -10,11 +10,29 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _SATURATION, _LENGTH_PART = 1.2, 0.75
+_TERM = "[\\p{L}\\p{M}\\p{Nd}]+"
 
 
 def terms(text: Column) -> Column:
     """Lower-cased runs of letters, combining marks and decimal digits, in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit("[\\p{L}\\p{M}\\p{Nd}]+"), F.lit(0)), F.lower)
+    return F.transform(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0)), F.lower)
+
+
+def _last_places(ordered: str) -> Column:
+    """Places (from 1) in a sorted array at which the next element differs."""
+    after = F.slice(ordered, 2, F.size(ordered))
+    changes = F.zip_with(F.col(ordered), after, lambda a, b: ~a.eqNullSafe(b))
+    return F.filter(F.transform(changes, lambda c, k: F.when(c, k + 1)), lambda k: k.isNotNull())
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``term, row, doc_id, length, n`` of every term in every document."""
+    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.array_sort(terms(F.col("text"))).alias("terms"))
+    # In the sorted terms each one's repeats stand together, so a text's counts need no exchange.
+    counted = found.select("row", "doc_id", F.size("terms").alias("length"), "terms", _last_places("terms").alias("ends"))
+    return (counted.select("row", "doc_id", "length", "terms", "ends", F.posexplode("ends").alias("k", "end"))
+            .select(F.get("terms", F.col("end") - 1).alias("term"), "row", "doc_id", "length",
+                    (F.col("end") - F.coalesce(F.get("ends", F.col("k") - 1), F.lit(0))).cast("long").alias("n")))
 
 
 def write_word_index(docs: DataFrame, path: str) -> None:
@@ -23,13 +41,12 @@ def write_word_index(docs: DataFrame, path: str) -> None:
     ``n`` counts the term in the document, ``length`` all its terms. A document without terms is
     left out; a repeated ``doc_id`` is a document of its own, told apart by ``row``.
     """
-    split = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", terms(F.col("text")).alias("terms"))
-    words = (split.select("row", "doc_id", F.size("terms").alias("length"), F.explode("terms").alias("term"))
-             .groupBy("term", "row", "doc_id", "length").agg(F.count("*").alias("n")))
-    (words.repartitionByRange("term", "row").sortWithinPartitions("term", "row")
+    (word_counts(docs).repartitionByRange("term", "row").sortWithinPartitions("term", "row")
      .write.mode("overwrite").parquet(f"{path}/words"))
-    lengths = docs.sparkSession.read.parquet(f"{path}/words").groupBy("row").agg(F.first("length").alias("length"))
-    (lengths.agg(F.count("*").alias("documents"), F.avg("length").alias("mean_length"))
+    # Each document's length is the sum of its counts, so the mean needs no grouping by document.
+    having = docs.agg(F.count_if(F.col("text").rlike(_TERM)).alias("documents"))
+    total = docs.sparkSession.read.parquet(f"{path}/words").agg(F.sum("n").alias("terms"))
+    (having.crossJoin(total).select("documents", F.try_divide("terms", "documents").alias("mean_length"))
      .write.mode("overwrite").parquet(f"{path}/documents"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from skyfold.operators import delay, validation
+from skyfold.operators import delay, search, validation
 from skyfold.sources import sinks
 from skyfold.sources.flight_lines import FLIGHT_SCHEMA
 
@@ -38,3 +38,12 @@ def test_forest_reads_equal_flights_as_one_weighted_row(spark):
     rows = [(1.0, 2.0, 3.0, 4.0, k % 4 == 0) for k in range(400)] + [(1.0, 2.0, 3.0, 5.0, None)]
     train = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in delay.CLASSIFIER_FEATURES) + ", label boolean")
     assert sorted((r["label_num"], r["weight"]) for r in delay._forest_rows(train).collect()) == [(0.0, 300.0), (1.0, 100.0)]
+
+
+def test_words_of_a_text_are_counted_without_an_exchange(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "b a B, a b"), (2, None), (3, "..."), (4, "c")], "doc_id long, text string")
+    assert "Exchange" not in search.word_counts(docs)._jdf.queryExecution().executedPlan().toString()
+    search.write_word_index(docs, str(tmp_path))
+    words = spark.read.parquet(f"{tmp_path}/words").select("term", "doc_id", "length", "n").collect()
+    assert sorted(map(tuple, words)) == [("a", 1, 5, 2), ("b", 1, 5, 3), ("c", 4, 1, 1)]
+    assert spark.read.parquet(f"{tmp_path}/documents").collect() == [(2, 3.0)]

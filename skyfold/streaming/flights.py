@@ -25,6 +25,9 @@ from skyfold.plans.ingest import write_records
 from skyfold.sources.flight_lines import LINES_SCHEMA, typed_lines
 
 
+_PARTS, _STATE_PARTS = "spark.sql.shuffle.partitions", 8
+
+
 def arriving_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 16) -> DataFrame:
     """Stream of delivered lines, oldest landing files first."""
     return (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
@@ -37,6 +40,20 @@ def _run(stream, checkpoint_dir: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _run_small_state(spark: SparkSession, stream, checkpoint_dir: str, once: bool) -> StreamingQuery:
+    """As :func:`_run`, for totals of at most a few thousand groups however many lines arrive.
+
+    Every batch loads and stores each part of the state, so that costs more than the totals
+    themselves if there are many parts. A query takes the setting over when it starts.
+    """
+    parts = spark.conf.get(_PARTS)
+    spark.conf.set(_PARTS, str(min(int(parts), _STATE_PARTS)))
+    try:
+        return _run(stream, checkpoint_dir, once)
+    finally:
+        spark.conf.set(_PARTS, parts)
+
+
 def start_flight_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 16, once: bool = True) -> StreamingQuery:
     """Land arriving files incrementally under ``out_dir/records``."""
@@ -70,7 +87,7 @@ def start_carrier_month_fares(spark: SparkSession, landing_dir: str, out_dir: st
         batch.write.mode("overwrite").parquet(f"{out_dir}/fares")
 
     stream = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return _run(stream, checkpoint_dir, once)
+    return _run_small_state(spark, stream, checkpoint_dir, once)
 
 
 def carrier_month_fares(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -162,7 +179,7 @@ def start_overdue_files(spark: SparkSession, landing_dir: str, out_dir: str, che
         fresh.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
         overdue.write.mode("overwrite").parquet(f"{out_dir}/overdue")
 
-    return _run(arrivals.writeStream.outputMode("complete").foreachBatch(alert), checkpoint_dir, once)
+    return _run_small_state(spark, arrivals.writeStream.outputMode("complete").foreachBatch(alert), checkpoint_dir, once)
 
 
 def overdue_months(arrivals: DataFrame, first_month: str, due_day: int) -> DataFrame:

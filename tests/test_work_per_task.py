@@ -6,7 +6,8 @@ from pathlib import Path
 
 from skyfold.operators import delay, search, validation
 from skyfold.sources import sinks
-from skyfold.sources.flight_lines import FLIGHT_SCHEMA
+from skyfold.sources.flight_lines import FLIGHT_SCHEMA, LINES_SCHEMA
+from skyfold.streaming import flights as stream
 
 
 def test_forest_tasks_grow_in_number_not_in_size(spark, monkeypatch):
@@ -47,3 +48,16 @@ def test_words_of_a_text_are_counted_without_an_exchange(spark, tmp_path):
     words = spark.read.parquet(f"{tmp_path}/words").select("term", "doc_id", "length", "n").collect()
     assert sorted(map(tuple, words)) == [("a", 1, 5, 2), ("b", 1, 5, 3), ("c", 4, 1, 1)]
     assert spark.read.parquet(f"{tmp_path}/documents").collect() == [(2, 3.0)]
+
+
+def test_small_streaming_state_has_few_parts(spark, tmp_path):
+    landing, out, progress = (str(tmp_path / d) for d in ("landing", "out", "progress"))
+    spark.createDataFrame([], LINES_SCHEMA).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        stream.start_overdue_files(spark, landing, out, progress).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(list(Path(progress, "state", "0").glob("[0-9]*"))) == 8

@@ -9,7 +9,7 @@ count along the clock in blocks (see :mod:`skyfold.operators.running`) and never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.functions.clock import MINUTES_PER_DAY, clock_minutes, epoch_day
@@ -43,11 +43,12 @@ def clock_offsets(rows: DataFrame, hub: DataFrame) -> DataFrame:
     return reached
 
 
-def flights_on_one_clock(sound: DataFrame) -> DataFrame:
+def flights_on_one_clock(sound: DataFrame, repeats: bool = False) -> DataFrame:
     """The columns :data:`LEG` of every flown flight; ``off_at`` and ``on_at`` are minutes since the
     epoch on the clock of the busiest origin, null where no flights link an airport to it.
 
-    Rows that are equal in all of these columns are one leg.
+    Rows that are equal in all of these columns are one leg. With ``repeats`` they all stay, for a
+    step that drops them itself.
     """
     rows = stored(with_clock_minutes(sound).select(
         "carrier", "tail_num", "fl_date", "fl_num", "origin", "dest", "dep_delay", "arr_delay", "cancelled",
@@ -55,9 +56,10 @@ def flights_on_one_clock(sound: DataFrame) -> DataFrame:
     offsets = clock_offsets(rows, most_frequent(rows, "origin").withColumnRenamed("origin", "airport"))
     flown = rows.filter("cancelled <> 1").dropna(subset=["dep_delay", "arr_delay", "actual_elapsed"])
     leaves = epoch_day("fl_date").cast("long") * MINUTES_PER_DAY + clock_minutes("crs_dep_time")
-    return (flown.join(offsets, F.col("origin") == F.col("airport"), "left")
+    legs = (flown.join(offsets, F.col("origin") == F.col("airport"), "left")
             .withColumn("off_at", leaves - F.col("offset") + F.col("dep_delay"))
-            .withColumn("on_at", F.col("off_at") + F.col("actual_elapsed")).select(*LEG).distinct())
+            .withColumn("on_at", F.col("off_at") + F.col("actual_elapsed")).select(*LEG))
+    return legs if repeats else legs.distinct()
 
 
 def _of_aircraft(legs: DataFrame) -> DataFrame:
@@ -94,25 +96,34 @@ def overlapping_legs(legs: DataFrame) -> DataFrame:
     """Legs during which the same aircraft is reported on other flights, with ``n_overlaps``.
 
     The legs that overlap one are those that began before it ended, less those that had ended when
-    it began. Both are running counts, so no pair is ever formed. Legs that end before they begin
-    are left out.
+    it began. Both are running counts, so no pair is ever formed. A leg is counted on every day that
+    it touches, but two legs meet only on the day on which the later one begins. The days thus add
+    up without knowing of each other. Rows that are equal in all columns of :data:`LEG` are one leg.
+    Legs that end before they begin are left out.
     """
-    legs = stored(_of_aircraft(legs).filter("on_at >= off_at").drop("dep_delay", "arr_delay"), "aircraft-legs")
-    ends = F.array(F.struct(F.col("off_at").alias("at"), F.lit(1).alias("began"), F.lit(0).alias("ended"),
-                            (F.col("off_at") == F.col("on_at")).cast("int").alias("moments")),
-                   F.struct(F.col("on_at").alias("at"), F.lit(0).alias("began"), F.lit(1).alias("ended"), F.lit(0).alias("moments")))
-    moments = stored(legs.select("tail_num", F.inline(ends)).groupBy("tail_num", "at").agg(
-        *(F.sum(c).alias(c) for c in ("began", "ended", "moments"))), "moments")
-    counts = stored(running(moments, ["tail_num"], F.floor(F.col("at") / MINUTES_PER_DAY), ["at"],
-                                 {"all_began": ("sum", "began"), "all_ended": ("sum", "ended")}), "moment-counts")
-    at_end = counts.select("tail_num", F.col("at").alias("on_at"), (F.col("all_began") - F.col("began")).alias("begun"))
-    at_start = counts.select("tail_num", F.col("at").alias("off_at"), "all_ended", "moments")
-    # A leg counts among those begun before its end. One without any length does not, but is
-    # among the ended ones, as are the others at its moment.
-    itself = F.when(F.col("off_at") < F.col("on_at"), -1).otherwise(F.col("moments"))
-    return (legs.join(at_end, ["tail_num", "on_at"]).join(at_start, ["tail_num", "off_at"])
-            .withColumn("n_overlaps", F.col("begun") - F.col("all_ended") + itself).filter("n_overlaps > 0")
-            .select("carrier", "tail_num", "fl_date", "fl_num", "origin", "dest", "off_at", "on_at", "n_overlaps"))
+    start, end = F.floor(F.col("off_at") / MINUTES_PER_DAY), F.ceil(F.col("on_at") / MINUTES_PER_DAY)
+    # An aircraft's day is brought together once; what follows, up to the sum over days, stays there.
+    daily = (_of_aircraft(legs).filter("on_at >= off_at")
+             .select(*LEG, F.explode(F.sequence(start, F.greatest(start, end - 1))).alias("day"))
+             .repartition("tail_num", "day").distinct())
+    # Legs end before others begin at the same minute. Those without any length come between.
+    under_way, ends, moment, begins = range(4)
+    began_before = F.col("off_at") < F.col("day") * MINUTES_PER_DAY
+    turns = F.when(F.col("off_at") == F.col("on_at"), F.array(F.struct(F.col("off_at").alias("at"), F.lit(moment).alias("turn")))).otherwise(
+        F.array(F.struct(F.when(began_before, F.lit(float("-inf"))).otherwise(F.col("off_at")).alias("at"),
+                         F.when(began_before, under_way).otherwise(begins).alias("turn")),
+                F.struct(F.col("on_at").alias("at"), F.lit(ends).alias("turn"))))
+    so_far = (Window.partitionBy("tail_num", "day").orderBy("at", "turn")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    turn = F.col("turn")
+    began = F.sum(F.when(turn >= moment, 1).otherwise(0)).over(so_far)
+    # Legs under way since an earlier day count as begun for those that begin today, not for each other.
+    ended = F.sum(F.when(turn == under_way, -1).when(turn <= moment, 1).otherwise(0)).over(so_far)
+    counted = daily.select("*", F.inline(turns)).select(*LEG, "turn", began.alias("began"), ended.alias("ended"))
+    met = (F.when(turn == ends, F.col("began")).when(turn == moment, F.col("began") - F.col("ended"))
+           .when(turn == begins, -F.col("ended") - 1).otherwise(0))
+    return (counted.groupBy(*LEG).agg(F.sum(met).alias("n_overlaps")).filter("n_overlaps > 0")
+            .drop("dep_delay", "arr_delay"))
 
 
 def peak_flights(legs: DataFrame) -> DataFrame:

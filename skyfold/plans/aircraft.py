@@ -70,7 +70,7 @@ WHERE NOT f.hit GROUP BY ALL
 
 def overlapping_aircraft_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flight records that cannot all be true: one aircraft reported on several flights at once."""
-    legs = aircraft.overlapping_legs(flights_on_one_clock(spark, data_dir))
+    legs = aircraft.overlapping_legs(aircraft.flights_on_one_clock(connection_rows(spark, data_dir), repeats=True))
     return _land(spark, legs, run_dir(spark, "overlapping_aircraft_flights", out_dir), legs.schema)
 
 

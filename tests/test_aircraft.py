@@ -51,6 +51,15 @@ def test_overlaps_equal_those_of_all_pairs(spark):
     assert got == {i: n for i, n in want.items() if n}
 
 
+def test_overlaps_are_counted_where_an_aircrafts_day_lies(spark):
+    rows = [("N1", 0, 10, 0, 0), ("N1", 5, 3000, 0, 0), ("N1", 2990, 3010, 0, 0), ("N1", 3000, 3005, 0, 0)]
+    legs = _legs(spark, rows)
+    got = aircraft.overlapping_legs(legs.unionByName(legs))
+    # Once for all the work on a day, and once to add up the days.
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert {r["fl_num"]: r["n_overlaps"] for r in got.collect()} == {0: 1, 1: 2, 2: 2, 3: 1}
+
+
 def test_peak_over_midnight_and_through_a_whole_day(spark):
     rows = [("N1", 1400, 4400, 0, 0), ("N2", 1430.5, 1450, 0, 0), (None, 1450, 1460, 0, 0), ("N3", 10.2, 10.8, 0, 0)]
     day = datetime.date(1970, 1, 1)

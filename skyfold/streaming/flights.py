@@ -70,9 +70,21 @@ def ingest_status(spark: SparkSession, out_dir: str) -> DataFrame:
         "source_file", "line_number", "status", "reject_reason")
 
 
+def _flights(lines: DataFrame) -> DataFrame:
+    return typed_lines(lines).filter("NOT _header AND NOT _bad_width")
+
+
 def _accepted(lines: DataFrame) -> DataFrame:
     """The flights that ``parse_flight_lines`` accepts, without judging why others fail."""
-    return sound_flights(typed_lines(lines).filter("NOT _header AND NOT _bad_width"), "standard")
+    return sound_flights(_flights(lines), "standard")
+
+
+def _connecting(lines: DataFrame) -> DataFrame:
+    """Accepted flights that are sound under the connection rules, too.
+
+    Those are the standard rules and more, but for the fare. So no rule is tested twice.
+    """
+    return sound_flights(_flights(lines).filter("price IS NOT NULL"), "connections")
 
 
 def start_carrier_month_fares(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -108,7 +120,7 @@ def start_missed_connections(spark: SparkSession, landing_dir: str, out_dir: str
     read: each month's file is ordered by day, so its other pages are passed over.
     """
     def count_new_pairs(batch: DataFrame, batch_id: int) -> None:
-        legs_new = conn.connection_legs(sound_flights(_accepted(batch), "connections"))
+        legs_new = conn.connection_legs(_connecting(batch))
         legs_new = legs_new.withColumn("month_key", F.substring("fl_date", 1, 7))
         (legs_new.sortWithinPartitions("month_key", "fl_date").write.mode("overwrite").partitionBy("month_key")
          .parquet(f"{out_dir}/legs/batch={batch_id}"))

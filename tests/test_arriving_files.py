@@ -9,6 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from skyfold.operators.connections import connection_legs
+from skyfold.operators.validation import sound_flights
 from skyfold.plans import ingest
 from skyfold.sources.flight_lines import FLIGHT_SCHEMA, parse_flight_lines
 from skyfold.streaming import flights as stream
@@ -111,3 +113,12 @@ def test_overdue_files_are_reported_once_and_filled_in_later(spark, tmp_path):
     assert run() == [(2009, 2, day(2009, 3, 7), day(2009, 4, 9)), first[1]]
     raised = spark.read.parquet(f"{out}/alerts").select("month").collect()
     assert sorted(r[0] for r in raised) == [day(2009, 2, 1), day(2009, 3, 1)]
+
+
+def test_flights_that_may_connect_are_judged_once(spark, lines):
+    once = connection_legs(stream._connecting(lines))
+    twice = connection_legs(sound_flights(stream._accepted(lines), "connections"))
+    legs = sorted(map(repr, once.collect()))
+    assert legs and legs == sorted(map(repr, twice.collect()))
+    # The fields of a line and its clock times are each taken apart once.
+    assert once._jdf.queryExecution().optimizedPlan().toString().count("Generate") == 2

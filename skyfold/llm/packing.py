@@ -45,8 +45,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
                 rows, piece, start, length, ids = [], [], [], [], []
                 for row, data in enumerate(encoder.encode(part.column(1).to_pylist())):
                     data += end

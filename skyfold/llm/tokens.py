@@ -38,7 +38,7 @@ class ChunkEncoder:
     spaces, one can be a whole text.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 600_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
@@ -83,8 +83,8 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
         out: list[bytes] = []
-        for i in range(0, len(texts), 500):
-            out += self._encode(texts[i:i + 500])
+        for i in range(0, len(texts), 100):  # few at a time, as the chunks take several times a text's memory
+            out += self._encode(texts[i:i + 100])
         return out
 
     def _encode(self, texts: list[str]) -> list[bytes]:

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +63,8 @@ def ftrl(examples: list[tuple[np.ndarray, int]], epochs: int = 4, alpha: float =
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             z[at] += gradient - (np.sqrt(n[at] + gradient ** 2) - np.sqrt(n[at])) / alpha * w
             n[at] += gradient ** 2
-    return weights(np.arange(len(z)))
+    # In parts, as each takes several arrays of its length.
+    return np.concatenate([weights(at) for at in np.array_split(np.arange(len(z)), 64)])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> Model:
@@ -79,16 +79,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -
     # At most max_rows short rows, so that the texts of all other documents needn't move.
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropna()
 
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = [(np.unique(features(t)), y) for b in batches for t, y in zip(b["text"], b["toxic"])]
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Texts leave the batch one by one here, too; only their features are held.
+        seen = [(np.unique(features(t.as_py())), y.as_py()) for b in batches for t, y in zip(*b.columns)]
         if seen:
             w = ftrl(seen)
             at = np.flatnonzero(w)
-            yield pd.DataFrame({"feature": at, "weight": w[at]})
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(w[at])], names=["feature", "weight"])
 
     rows = (examples.select("text", "toxic", F.xxhash64("doc_id", F.lit(1)).alias("_order")).repartition(1)
             .sortWithinPartitions("_order", "text").select("text", "toxic")
-            .mapInPandas(learn, "feature int, weight double").collect())
+            .mapInArrow(learn, "feature int, weight double").collect())
     weights = np.zeros((1 << _BITS) + 1, dtype=np.float32)
     for feature, weight in rows:
         weights[feature] = weight

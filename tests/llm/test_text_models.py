@@ -1,5 +1,7 @@
 """Language and toxicity models: accuracy on documents they haven't learned from."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -68,3 +70,13 @@ def test_ftrl_finds_the_word_that_matters():
     model = toxicity.Model(float(w[-1]), w[:-1].astype(np.float32))
     assert model.score("w1 w2 vile w3") > 0.5 > model.score("w1 w2 w3 w4")
     assert np.count_nonzero(w) < len(np.unique(np.concatenate([toxicity.features(t) for t in texts]))) / 20
+
+
+def test_ftrl_takes_little_memory_beside_its_state():
+    tracemalloc.start()
+    try:
+        weights = toxicity.ftrl([(np.array([3, 5]), 1), (np.array([4]), 0)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * weights.nbytes

user_map_reduce_word_count: combine words less often and earlier

Symptom: word count with user functions takes 1302 CPU seconds per GB of documents, 1058 task seconds per GB of them in Python.
Evidence: each batch of 10,000 words was combined again with up to 200,000 words held so far; combining took 27 of 32 CPU seconds on 8,000 documents outside Spark. Each single word also passed from Python to the JVM and back.
Fix: equal words of a batch are added up in the map step, and combined batches wait until they fill the room for held rows. The map output counter adds up the counts, so it still reports every pair.
Effect: at 1 GB of input CPU 2423 -> 867 s, shuffle 0.79 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 200 -> 56 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 14418 -> 4292 s, shuffle 4.77 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 6.02 GB, longest task 334 -> 89 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 504 -> 305 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -28,18 +28,22 @@ from pyspark.sql.types import StructType
 
 def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str,
                   setup: Callable[[], object] | None = None,
-                  cleanup: Callable[[object], pd.DataFrame | None] | None = None) -> DataFrame:
+                  cleanup: Callable[[object], pd.DataFrame | None] | None = None,
+                  combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
     """Apply ``fn`` to every Arrow batch of every task.
 
     ``setup()`` runs once per task before the first batch and its result is
     passed as ``fn(batch, state)``; ``cleanup(state)`` runs after the last batch
-    and may return final rows.
+    and may return final rows. ``combine`` shrinks what ``fn`` returned for a batch
+    before it leaves Python, as in :func:`combine_reduce`.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = setup() if setup else None
         for batch in batches:
             out = fn(batch, state) if setup else fn(batch)
             if out is not None and len(out):
+                if combine:
+                    out = combine(out)
                 yield out
         if cleanup:
             tail = cleanup(state)
@@ -92,17 +96,23 @@ def _stream_whole_keys(batches: Iterable[pd.DataFrame], keys: list[str],
 
 def _combine_task(batches: Iterable[pd.DataFrame], combine: Callable[[pd.DataFrame], pd.DataFrame],
                   held_rows: int = 200_000) -> Iterator[pd.DataFrame]:
-    """Combine the batches of a task with one another; beyond ``held_rows`` combined
-    rows, pass them on and start afresh."""
-    held = None
+    """Combine the batches of a task with one another.
+
+    Combined batches wait until they have more than ``held_rows`` rows, so that rows are not
+    combined anew with every batch. If that leaves nearly as many, they are passed on.
+    """
+    waiting, n_rows = [], 0
     for batch in batches:
-        own = combine(batch)
-        held = own if held is None else combine(pd.concat([held, own], ignore_index=True))
-        if len(held) > held_rows:
-            yield held
-            held = None
-    if held is not None:
-        yield held
+        waiting.append(combine(batch))
+        n_rows += len(waiting[-1])
+        if n_rows > held_rows:
+            waiting = [combine(pd.concat(waiting, ignore_index=True))]
+            n_rows = len(waiting[0])
+            if n_rows > 0.9 * held_rows:
+                yield waiting.pop()
+                n_rows = 0
+    if waiting:
+        yield combine(pd.concat(waiting, ignore_index=True))
 
 
 def combine_reduce(df: DataFrame, keys: list[str],

@@ -118,8 +118,9 @@ def user_map_reduce_word_count(spark: SparkSession, data_dir: str,
     docs = read_table(spark, data_dir, "documents")
     lines = docs.select(F.explode(F.split("text", "\n", -1)).alias("line"))
     lines, map_in = user.with_counters(lines, "map_input", records=user.count_rows())
-    pairs = user.flat_map_rows(lines, map_words, "word string, n bigint", setup=_map_setup)
-    pairs, map_out = user.with_counters(pairs, "map_output", records=user.count_rows())
+    pairs = user.flat_map_rows(lines, map_words, "word string, n bigint", setup=_map_setup, combine=sum_counts)
+    # Equal pairs of a batch are one row by now; their counts add up to the pairs that were mapped.
+    pairs, map_out = user.with_counters(pairs, "map_output", records=F.coalesce(F.sum("n"), F.lit(0)))
     counts = user.combine_reduce(pairs, ["word"], sum_counts, sum_counts, "word string, n bigint")
     counts.write.mode("overwrite").parquet(path)
     counters = {"map_input_records": map_in.get["records"],

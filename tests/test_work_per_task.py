@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from skyfold.operators import delay, search, validation
+import pandas as pd
+
+from skyfold.operators import delay, search, user, validation
+from skyfold.plans import user as user_jobs
 from skyfold.sources import sinks
 from skyfold.sources.flight_lines import FLIGHT_SCHEMA, LINES_SCHEMA
 from skyfold.streaming import flights as stream
@@ -61,3 +64,31 @@ def test_small_streaming_state_has_few_parts(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(list(Path(progress, "state", "0").glob("[0-9]*"))) == 8
+
+
+def test_equal_words_of_a_batch_leave_the_map_as_one_row(spark):
+    lines = spark.createDataFrame([("a b a",), ("a",), ("",), (None,)], "line string").coalesce(1)
+    pairs = user.flat_map_rows(lines, user_jobs.map_words, "word string, n long", setup=user_jobs._map_setup,
+                               combine=user_jobs.sum_counts)
+    assert sorted(map(tuple, pairs.collect())) == [("a", 3), ("b", 1)]
+
+
+def test_word_count_reports_every_line_and_pair(spark, tmp_path):
+    texts = ["a b a\n\na", "a b a\n\na", "", None]
+    spark.createDataFrame([(t,) for t in texts], "text string").write.parquet(f"{tmp_path}/documents.parquet")
+    counts = user_jobs.user_map_reduce_word_count(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(map(tuple, counts.collect())) == [("a", 6), ("b", 2)]
+    assert spark.read.json(f"{tmp_path}/out_counters").collect() == [(7, 8)]
+
+
+def test_rows_are_not_combined_anew_with_every_batch():
+    seen = []
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        seen.append(len(rows))
+        return user_jobs.sum_counts(rows)
+
+    batches = [pd.DataFrame({"word": [f"{i} {k}" for k in range(10)], "n": 1}) for i in range(100)]
+    got = pd.concat(user._combine_task(iter(batches), add, held_rows=500))
+    assert (len(got), got["n"].sum()) == (1000, 1000)
+    assert sum(seen) <= 2100 and max(seen) <= 510

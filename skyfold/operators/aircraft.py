aircraft_delay_chains: follow only the flights that a delay hit

Symptom: finding chains of delays shuffles 1123 MB for 0.08 GB of flights (2.4 million rows).
Evidence: three passes of running values exchanged every leg (946 MB of the 1123), though only 436,342 of 2,310,549 legs are hit by an earlier delay; the first pass sent most columns twice.
Fix: after the first pass only hit legs go on, the first of a chain taking along the leg before it. Legs travel as one column instead of two copies, and running values send nothing to blocks that nothing is carried into.
Effect: at 1 GB of input CPU 1612 -> 1293 s, shuffle 10.91 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.21 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7753 -> 6077 s, shuffle 56.06 -> 33.54 GB, spill 8.71 -> 8.72 GB, read 18.01 -> 13.33 GB, longest task 80 -> 92 s, peak JVM execution memory of a task 1214 -> 1611 MB; with hot keys, at 1 GB of input CPU 1762 -> 1170 s, shuffle 10.91 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.21 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -73,23 +73,25 @@ def delay_chains(legs: DataFrame) -> DataFrame:
     A leg is hit if it leaves late after the leg before it arrived late. It inherits the least
     delay found anywhere between the first leg's arrival and its own departure.
     """
-    day, hour = ["tail_num", "fl_date"], F.floor(F.col("off_at") / 60)
-    order = ["off_at", "on_at", "carrier", "fl_num", "origin", "dest", "dep_delay", "arr_delay"]
-    legs = stored(_of_aircraft(legs), "aircraft-legs").withColumn("one", F.lit(1)).withColumn("last", F.struct(*order))
-    # Legs differ in ``last`` and rise with it, so the greatest before a leg is the one just before.
-    placed = running(legs, day, hour, order, {"earlier": ("sum", "one"), "previous": ("max", "last")}, before=True)
-    handed = F.least(F.col("previous.arr_delay"), F.col("dep_delay"))
-    placed = stored(placed.withColumn("position", (F.col("earlier") + 1).cast("int"))
-                         .withColumn("handed", F.when(F.col("previous").isNotNull() & (handed > 0), handed))
-                         .withColumn("begins", F.when(F.col("handed").isNull(), F.col("position")))
-                         .drop("one", "last", "earlier", "previous"), "placed-legs")
-    chained = stored(running(placed, day, hour, ["position"], {"first": ("max", "begins")}), "chained-legs")
-    passed = running(chained, [*day, "first"], hour, ["position"], {"inherited": ("min", "handed")})
-    hit = F.col("handed").isNotNull()
-    first = F.max(F.when(~hit, F.struct("carrier", "fl_num", "origin", "dest"))).alias("leg")
-    return (passed.groupBy(*day, F.col("first").alias("position"))
-            .agg(first, F.count_if(hit).alias("n_hit"), F.sum(F.when(hit, F.col("inherited"))).alias("minutes"))
-            .filter("n_hit > 0").select(*day, "position", "leg.*", "n_hit", "minutes"))
+    day, first = ["tail_num", "fl_date"], ["carrier", "fl_num", "origin", "dest"]
+    leg = F.struct("off_at", "on_at", *first, "dep_delay", "arr_delay").alias("leg")
+    legs = stored(_of_aircraft(legs).select(*day, leg), "aircraft-legs").withColumn("one", F.lit(1))
+    # Legs differ in ``leg`` and rise with it, so the greatest before a leg is the one just before.
+    placed = running(legs, day, F.floor(F.col("leg.off_at") / 60), ["leg"],
+                     {"earlier": ("sum", "one"), "previous": ("max", "leg")}, before=True)
+    handed = F.least(F.col("previous.arr_delay"), F.col("leg.dep_delay"))
+    # From here on only hit legs are needed. The first of a chain knows the leg that began it.
+    hits = stored(placed.filter(F.col("previous").isNotNull() & (handed > 0)).select(
+        *day, F.floor(F.col("leg.off_at") / 60).alias("hour"), (F.col("earlier") + 1).cast("int").alias("position"),
+        handed.alias("handed"), *(f"previous.{c}" for c in first)), "hit-legs").withColumn("one", F.lit(1))
+    # Along a chain, positions and the count of hit legs rise together; a leg that is not hit sets them apart.
+    chained = stored(running(hits, day, F.col("hour"), ["position"], {"n": ("sum", "one")})
+                     .withColumn("chain", F.col("position") - F.col("n")).drop("one", "n"), "chained-legs")
+    passed = running(chained, [*day, "chain"], F.col("hour"), ["position"], {"inherited": ("min", "handed")})
+    return (passed.groupBy(*day, "chain")
+            .agg(F.min(F.struct((F.col("position") - 1).alias("position"), *first)).alias("first"),
+                 F.count("*").alias("n_hit"), F.sum("inherited").alias("minutes"))
+            .select(*day, "first.*", "n_hit", "minutes"))
 
 
 def overlapping_legs(legs: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ carried in from a table with one row per key and block.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +27,8 @@ def running(rows: DataFrame, keys: list[str], block: Column, order: list[str],
     never fall along ``order``; neither it nor ``keys`` may be null. Rows that tie in ``order``
     follow each other in any order. ``rows`` is read twice, so it should be stored.
     """
-    rows = rows.withColumn(_BLOCK, block)
     place = [*keys, _BLOCK]
+    rows = rows.withColumn(_BLOCK, block).filter(reduce(and_, (F.col(c).isNotNull() for c in place)))
     inside = Window.partitionBy(*place).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1 if before else Window.currentRow)
     earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -33,5 +36,7 @@ def running(rows: DataFrame, keys: list[str], block: Column, order: list[str],
     carried = blocks.select(*place, *(_WAYS[way][0](f"_{name}").over(earlier).alias(f"_{name}")
                                       for name, (way, _) in totals.items()))
     own = rows.select("*", *(_WAYS[way][0](c).over(inside).alias(name) for name, (way, c) in totals.items()))
-    return own.join(carried, place).select(*(c for c in rows.columns if c != _BLOCK), *(
+    # Nothing is carried into the first block of a key, so that its rows need no partner.
+    carried = carried.filter(reduce(or_, (F.col(f"_{name}").isNotNull() for name in totals)))
+    return own.join(carried, place, "left").select(*(c for c in rows.columns if c != _BLOCK), *(
         _WAYS[way][1](F.col(f"_{name}"), F.col(name)).alias(name) for name, (way, _) in totals.items()))

@@ -30,6 +30,15 @@ def test_running_values_over_many_blocks(spark):
             assert (r["s"], r["hi"], r["lo"]) == (sum(seen), max(seen, default=None), min(seen, default=None))
 
 
+def test_running_values_leave_out_rows_without_a_place(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([("a", 0, nan), ("a", 9, None), (None, 1, 1.0), ("a", None, 1.0), ("b", 1, None), ("b", 9, 2.0)],
+                               "k string, i int, v double")
+    got = running(df, ["k"], F.floor(F.col("i") / 7), ["i"], {"hi": ("max", "v")})
+    assert sorted((r["k"], r["i"], str(r["hi"])) for r in got.collect()) == [
+        ("a", 0, "nan"), ("a", 9, "nan"), ("b", 1, "None"), ("b", 9, "2.0")]
+
+
 def test_delay_chains(spark):
     # The first three legs are one chain over three hours. A leg on time ends it, and one that
     # leaves late after an arrival on time begins nothing.
@@ -39,6 +48,16 @@ def test_delay_chains(spark):
     assert got == [("N1", "2009-01-01", 1, "AA", 0, "X", "Y", 2, 55.0), ("N1", "2009-01-01", 4, "AA", 3, "X", "Y", 1, 3.0)]
 
 
+def test_only_hit_legs_are_followed_along_chains(spark, monkeypatch):
+    kept, stored = [], aircraft.stored
+    monkeypatch.setattr(aircraft, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    rows = [("N1", 0, 50, 0, 40), ("N1", 70, 110, 35, 20), ("N1", 130, 170, 50, 0), ("N1", 200, 230, 7, 0), ("N2", 0, 10, 5, 5),
+            ("", 0, 10, 0, 40), ("", 20, 30, 9, 40), (None, 0, 10, 0, 40), (None, 20, 30, 9, 40)]
+    got = aircraft.delay_chains(_legs(spark, rows)).collect()
+    assert list(map(tuple, got)) == [("N1", "2009-01-01", 1, "AA", 0, "X", "Y", 2, 55.0)]
+    assert [df.count() for df in kept] == [5, 2, 2]
+
+
 def test_overlaps_equal_those_of_all_pairs(spark):
     pick = random.Random(3)
     rows = []
